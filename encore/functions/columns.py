@@ -65,7 +65,7 @@ def year_of_int_date(c: Column | str) -> Column:
 def parse_int_date(c: Column | str) -> Column:
     """A ``yyyymmdd`` integer as a date; null when it is not a real calendar date."""
     s = col_of(c).cast("string")
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, F.lit("yyyyMMdd")))
+    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
 
 
 def log_days_since(date_col: Column, as_of: str) -> Column:
