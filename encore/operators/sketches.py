@@ -1,0 +1,48 @@
+"""Bounded-memory summaries: frequent items with a guaranteed error.
+
+The frequent-items summary keeps at most ``k`` counters per partition
+(Misra-Gries): every counter undercounts its item by at most rows / (k + 1).
+Summaries of partitions are merged by adding counters, which keeps the bound
+over the whole table, so the merge is a plain Spark aggregation over at most
+``k`` rows per partition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count and drop the non-positive."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def frequent_items(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Per value of ``col``: an undercount of its rows, off by at most rows / (k + 1).
+
+    Also returns one row with ``value`` null and ``is_total`` true holding the
+    exact row count, so a caller can turn counts into shares from the same pass.
+    """
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            values = batch[col]
+            rows += len(values)
+            counts = _reduce(counts.add(values.value_counts(dropna=True), fill_value=0), k)
+        out = pd.DataFrame({"value": counts.index.astype(object), "count": counts.values.astype("int64"),
+                            "is_total": False})
+        total = pd.DataFrame({"value": [None], "count": [rows], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
+        summarise, "value string, count long, is_total boolean")
+    return summaries.groupBy("value", "is_total").agg(F.sum("count").cast("long").alias("count"))
