@@ -1,0 +1,47 @@
+"""A table updated once per micro-batch, exactly once across restarts.
+
+Each batch writes a new complete version into a fresh folder, then commits a
+small marker naming the batch and the folder.  A batch whose marker exists is
+skipped when a restarted query replays it; a version without a marker (a
+write cut short) is never read.  Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from encore.session import path_exists
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _commits(self) -> list:
+        path = f"{self.root}/commits"
+        if not path_exists(self.spark, path):
+            return []
+        return self.spark.read.schema("batch_id long, data_path string") \
+            .option("recursiveFileLookup", "true").parquet(path).collect()
+
+    def committed(self, batch_id: int) -> bool:
+        return any(r["batch_id"] == batch_id for r in self._commits())
+
+    def latest(self) -> DataFrame:
+        commits = self._commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        newest = max(commits, key=lambda r: r["batch_id"])
+        return self.spark.read.schema(self.schema).parquet(newest["data_path"])
+
+    def commit(self, batch_id: int, df: DataFrame) -> None:
+        token = uuid.uuid4().hex[:8]
+        data_path = f"{self.root}/data/v{batch_id:012d}-{token}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(data_path)
+        marker = self.spark.createDataFrame([(batch_id, data_path)], "batch_id long, data_path string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/b{batch_id:012d}-{token}")
