@@ -21,7 +21,9 @@ def first_seen_dictionary(df: DataFrame, cols: list[str], order_col: str) -> Dat
     never ranked in one task.
     """
     long = unpivot_columns(df, cols, ids=[order_col]).where(F.col("value").isNotNull())
-    first = long.groupBy("column_name", "value").agg(F.min(order_col).alias("_first"))
+    # Checkpointed: the exact rank passes over the vocabulary several times,
+    # which should not mean several scans of the rows behind it.
+    first = long.groupBy("column_name", "value").agg(F.min(order_col).alias("_first")).checkpoint()
     ranked = add_exact_position(first, "_first", by=["column_name"], out="_pos", tiebreak=["value"])
     return ranked.select("column_name", (F.col("_pos") + 1).cast("int").alias("code"), "value")
 

@@ -39,13 +39,19 @@ def _bucket_counts(hashed: DataFrame, by: list[str]) -> dict[tuple, list[tuple[i
     return out
 
 
-def mark_first(df: DataFrame, quotas: dict[tuple, int], by: list[str], seed: int,
+def mark_first(df: DataFrame, quotas, by: list[str], seed: int,
                id_col: str = "row_id", out: str = "selected", bits: int = 16) -> DataFrame:
     """Add boolean ``out``: true for the first ``quotas[group]`` rows of each group
-    in the seeded hash order, false for the rest."""
+    in the seeded hash order, false for the rest.
+
+    ``quotas`` is a dict, or a function from each group's row count to that dict,
+    so sizes that depend on the counts need no separate counting pass.
+    """
     spark = df.sparkSession
     hashed = _hashed(df, seed, id_col, bits)
     counts = _bucket_counts(hashed, by)
+    if callable(quotas):
+        quotas = quotas({g: sum(n for _, n in b) for g, b in counts.items()})
     plan = []
     for group, buckets in counts.items():
         need = quotas.get(group, 0)
@@ -70,13 +76,16 @@ def mark_first(df: DataFrame, quotas: dict[tuple, int], by: list[str], seed: int
 
 def sample_exact(df: DataFrame, n: int, seed: int, id_col: str = "row_id", bits: int = 16) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly without replacement; fails if ``n`` exceeds the rows."""
-    total = df.count()
-    if n > total:
-        raise ValueError(f"cannot sample {n} rows from {total}")
     if n < 0:
         raise ValueError("sample size must not be negative")
-    marked = mark_first(df.withColumn("_all", F.lit(0)), {(0,): n}, ["_all"], seed, id_col,
-                        "_selected", bits)
+
+    def quota(totals: dict) -> dict:
+        total = sum(totals.values())
+        if n > total:
+            raise ValueError(f"cannot sample {n} rows from {total}")
+        return {(0,): n}
+
+    marked = mark_first(df.withColumn("_all", F.lit(0)), quota, ["_all"], seed, id_col, "_selected", bits)
     return marked.where("_selected").drop("_selected", "_all")
 
 
@@ -98,10 +107,11 @@ def stratified_split(df: DataFrame, label: str, test_fraction: float, seed: int,
                      id_col: str = "row_id", split_col: str = "split", bits: int = 16) -> DataFrame:
     """Add ``split`` ('train'/'test') keeping the label mix: T = ceil(fraction * N) test rows,
     shared between labels by :func:`stratified_quotas`."""
-    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    total = sum(counts.values())
-    test_size = math.ceil(round(test_fraction * total, 9))
-    quotas = {(k,): q for k, q in stratified_quotas(counts, test_size).items()}
+    def quotas(totals: dict) -> dict:
+        counts = {g[0]: n for g, n in totals.items()}
+        test_size = math.ceil(round(test_fraction * sum(counts.values()), 9))
+        return {(k,): q for k, q in stratified_quotas(counts, test_size).items()}
+
     marked = mark_first(df, quotas, [label], seed, id_col, "_test", bits)
     return marked.withColumn(split_col, F.when(F.col("_test"), "test").otherwise("train")).drop("_test")
 
@@ -109,10 +119,10 @@ def stratified_split(df: DataFrame, label: str, test_fraction: float, seed: int,
 def holdout_split(df: DataFrame, holdout_fraction: float, seed: int, id_col: str = "row_id",
                   split_col: str = "split", bits: int = 16) -> DataFrame:
     """Unstratified split: the first ceil(fraction * N) rows in seeded order are 'holdout'."""
-    total = df.count()
-    size = math.ceil(round(holdout_fraction * total, 9))
-    marked = mark_first(df.withColumn("_all", F.lit(0)), {(0,): size}, ["_all"], seed, id_col,
-                        "_hold", bits)
+    def quota(totals: dict) -> dict:
+        return {(0,): math.ceil(round(holdout_fraction * sum(totals.values()), 9))}
+
+    marked = mark_first(df.withColumn("_all", F.lit(0)), quota, ["_all"], seed, id_col, "_hold", bits)
     return marked.withColumn(split_col, F.when(F.col("_hold"), "holdout").otherwise("train")) \
                  .drop("_hold", "_all")
 

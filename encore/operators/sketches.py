@@ -9,12 +9,18 @@ over the whole table, so the merge is a plain Spark aggregation over at most
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python tasks; shipping them by value lets
+# executors run them without this package installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Keep at most ``k`` counters: subtract the (k+1)-th largest count and drop the non-positive."""

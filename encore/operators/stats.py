@@ -69,26 +69,38 @@ def _value_key(column_name: str, value) -> Column:
 
 
 def conditional_shares(df: DataFrame, key: str, values: list[str], prefix: str = "p",
-                       sep: str = "_") -> DataFrame:
+                       sep: str = "_", wide_values: list[str] = ()) -> DataFrame:
     """For each row and each column v in ``values``: the share of rows with this row's
     ``key`` that also have this row's value of v, named ``p_<v>_<key>``.
 
-    Null is a value of its own (null matches null).  The counts of every
-    (key, column, value) come from one aggregation over an unpivot; they are
-    folded into one profile row per key (a map from column and value to count,
-    as large as the key's distinct values) and joined back once, so the rows
-    are shuffled once per key however many columns are asked for.
+    Null is a value of its own (null matches null).  Columns with few distinct
+    values (play contexts, languages) are counted in one aggregation over an
+    unpivot and folded into one small profile per key, a map from column and
+    value to count, joined back once.  Columns listed in ``wide_values`` can
+    hold thousands of values per key (artists of a heavy listener), where a map
+    lookup per row would cost as much as the map is long; they are joined back
+    on (key, value) instead, which also spreads a hot key over its values.
     """
-    long = df.select(key, F.explode(F.array(*[_value_key(v, v) for v in values])).alias("_vk"))
-    pairs = long.groupBy(key, "_vk").agg(F.count(F.lit(1)).alias("_n"))
-    profiles = pairs.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("_vk", "_n"))).alias("_profile"),
-        F.sum("_n").alias("_total"))
-    out = df.join(profiles, on=key, how="left")
-    n_values = len(values)
-    for v in values:
-        share = F.element_at(F.col("_profile"), _value_key(v, v)) * n_values / F.col("_total")
+    narrow = [v for v in values if v not in wide_values]
+    totals = df.groupBy(key).agg(F.count(F.lit(1)).alias("_total"))
+    out = df
+    if narrow:
+        long = df.select(key, F.explode(F.array(*[_value_key(v, v) for v in narrow])).alias("_vk"))
+        pairs = long.groupBy(key, "_vk").agg(F.count(F.lit(1)).alias("_n"))
+        profiles = pairs.groupBy(key).agg(
+            F.map_from_entries(F.collect_list(F.struct("_vk", "_n"))).alias("_profile"))
+        out = out.join(profiles.join(totals, on=key), on=key, how="left")
+    else:
+        out = out.join(totals, on=key, how="left")
+    for v in narrow:
+        share = F.element_at(F.col("_profile"), _value_key(v, v)) / F.col("_total")
         out = out.withColumn(f"{prefix}{sep}{v}{sep}{key}", share.cast("double"))
+    for v in wide_values:
+        pair = df.groupBy(key, v).agg(F.count(F.lit(1)).alias("_pair_n")) \
+                 .select(F.col(key).alias("_k"), F.col(v).alias("_v"), "_pair_n")
+        out = out.join(pair, on=(out[key] == pair["_k"]) & out[v].eqNullSafe(pair["_v"]), how="left") \
+                 .withColumn(f"{prefix}{sep}{v}{sep}{key}", (F.col("_pair_n") / F.col("_total")).cast("double")) \
+                 .drop("_k", "_v", "_pair_n")
     return out.drop("_profile", "_total")
 
 

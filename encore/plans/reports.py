@@ -255,7 +255,7 @@ def conditional_probabilities(plays: DataFrame, songs: DataFrame) -> DataFrame:
     joined = plays.select("row_id", "msno", "song_id", *CONTEXT_COLUMNS).join(
         songs.select("song_id", "artist_name"), on="song_id", how="left")
     order = ["source_type", "source_screen_name", "source_system_tab"]
-    by_user = conditional_shares(joined, "msno", order + ["artist_name"])
+    by_user = conditional_shares(joined, "msno", order + ["artist_name"], wide_values=["artist_name"])
     both = conditional_shares(by_user, "song_id", order)
     return both.select("row_id", "msno", "song_id",
                        *[f"p_{v}_msno" for v in order], *[f"p_{v}_song_id" for v in order],
