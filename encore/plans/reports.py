@@ -283,3 +283,56 @@ def heavy_keys(plays: DataFrame, min_share: float = 0.01) -> DataFrame:
 def key_skew_report(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Users and songs that each hold at least ``min_share`` of all plays."""
     return heavy_keys(read_table(spark, root, "plays"), min_share)
+
+
+TENURE_BANDS = [(0, "under_30_days"), (30, "30_to_179_days"), (180, "180_to_364_days"), (365, "1_to_2_years"),
+                (730, "2_years_plus")]
+
+
+def tenure_replay(plays: DataFrame, members: DataFrame) -> DataFrame:
+    """Replay rate by membership tenure at the time of the play.
+
+    Tenure is whole days from the registration date to the play's UTC date;
+    plays without an event time, a member row or a real registration date fall
+    in band 'unknown', as do plays dated before registration.
+    """
+    from encore.functions.columns import parse_int_date
+    from encore.plans.quality import utc_day
+    reg = members.select("msno", parse_int_date("registration_init_time").alias("reg")) \
+                 .dropDuplicates(["msno"])
+    days = F.datediff(utc_day(F.col("played_at")), F.col("reg"))
+    band = F.lit("unknown")
+    for lo, name in TENURE_BANDS:
+        band = F.when(days >= lo, F.lit(name)).otherwise(band)
+    joined = plays.select("msno", "played_at", "target").join(reg, on="msno", how="left")
+    return label_rate_by(joined.withColumn("tenure_band", band), ["tenure_band"],
+                         extra=[F.countDistinct("msno").alias("listeners")]).select(
+        "tenure_band", "plays", "listeners", "replays", "replay_rate")
+
+
+def replay_rate_by_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Replay rate by bands of membership tenure at play time."""
+    return tenure_replay(read_table(spark, root, "plays"), read_table(spark, root, "members"))
+
+
+COLD_START_DAYS = 7
+
+
+def cold_start(plays: DataFrame, days: int = COLD_START_DAYS) -> DataFrame:
+    """Plays and replay rate of songs in their first ``days`` days after their first play, and later.
+
+    A song's first play is its earliest event time in the log; plays without an
+    event time are left out.
+    """
+    timed = plays.where(F.col("played_at").isNotNull()).select("song_id", "played_at", "target")
+    first = timed.groupBy("song_id").agg(F.min("played_at").alias("_first"))
+    age = (F.unix_micros("played_at") - F.unix_micros("_first")) < F.lit(days * 86_400 * 1_000_000)
+    phase = F.when(age, F.lit("first_week")).otherwise(F.lit("later"))
+    joined = timed.join(first, on="song_id").withColumn("phase", phase)
+    return label_rate_by(joined, ["phase"], extra=[F.countDistinct("song_id").alias("songs")]).select(
+        "phase", "plays", "songs", "replays", "replay_rate")
+
+
+def song_cold_start_report(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and replay rate of songs in their first week versus later."""
+    return cold_start(read_table(spark, root, "plays"))

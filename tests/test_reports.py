@@ -11,7 +11,7 @@ JOBS = [
     "user_activity_distribution", "genre_share_per_user", "context_baseline_auc",
     "registration_cohort_replay", "context_cross_frequency", "context_value_counts",
     "song_region_replay", "play_activity_counts", "context_conditional_probabilities",
-    "key_skew_report",
+    "key_skew_report", "replay_rate_by_tenure", "song_cold_start_report",
 ]
 
 
