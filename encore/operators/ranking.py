@@ -60,7 +60,7 @@ def add_exact_position(df: DataFrame, order_col: str, by: list[str] | None = Non
     ranked = bucketed.withColumn("_local", local)
     joined = ranked.join(F.broadcast(offsets), on=keys, how="inner")
     return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")) \
-                 .drop("_bucket", "_local", "_offset")
+                 .select(*df.columns, out)
 
 
 def hash_key(seed: int, *cols: str | Column) -> Column:

@@ -71,7 +71,7 @@ def mark_first(df: DataFrame, quotas, by: list[str], seed: int,
     w = Window.partitionBy(*by, "_bucket").orderBy("_h", id_col)
     partial = joined.where((F.col("_take") > 0) & (F.col("_take") < F.col("_n"))) \
                     .withColumn(out, F.row_number().over(w) <= F.col("_take"))
-    return whole.unionByName(partial).drop("_h", "_bucket", "_take", "_n")
+    return whole.unionByName(partial).select(*df.columns, out)
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, id_col: str = "row_id", bits: int = 16) -> DataFrame:
@@ -140,7 +140,7 @@ def stratified_folds(df: DataFrame, label: str, k: int, order_col: str = "row_id
     big = (base + 1) * extra
     fold = F.when(p < big, F.floor(p / (base + 1))).otherwise(
         extra + F.floor(F.try_divide(p - big, base)))
-    return with_n.withColumn(fold_col, fold.cast("int")).drop("_pos", "_n")
+    return with_n.withColumn(fold_col, fold.cast("int")).select(*df.columns, fold_col)
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
