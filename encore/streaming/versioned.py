@@ -45,3 +45,33 @@ class VersionedTable:
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(data_path)
         marker = self.spark.createDataFrame([(batch_id, data_path)], "batch_id long, data_path string")
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/b{batch_id:012d}-{token}")
+
+
+class AppendLog:
+    """Rows appended once per micro-batch, exactly once across restarts.
+
+    Each batch's rows go to a fresh folder followed by a commit marker; a
+    replayed batch whose marker exists is skipped, and reading takes one
+    committed folder per batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self._versions = VersionedTable(spark, root, schema)
+
+    def committed(self, batch_id: int) -> bool:
+        return self._versions.committed(batch_id)
+
+    def append(self, batch_id: int, df: DataFrame) -> None:
+        if not self.committed(batch_id):
+            self._versions.commit(batch_id, df)
+
+    def read(self) -> DataFrame:
+        paths = {}
+        for r in self._versions._commits():
+            paths.setdefault(r["batch_id"], r["data_path"])
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths.values())
