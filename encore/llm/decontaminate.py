@@ -95,12 +95,16 @@ def phrase_alignments(index: PositionalIndex, items: DataFrame, window: int = WI
 
 def _occurrences(doc_words: Column, alignment: Column, window: int) -> Column:
     """Windows of the aligned item that the document really holds, as (start, end, item_id)."""
-    n = F.size(alignment.words)
-    length = F.least(n, F.lit(window))
-    same = F.transform(alignment.words, lambda w, i: F.coalesce(F.get(doc_words, alignment["shift"] + i) == w, F.lit(False)))
-    starts = F.filter(F.sequence(F.lit(0), n - length), lambda s: F.forall(F.slice(same, s + 1, length), lambda x: x))
-    return F.transform(starts, lambda s: F.struct(
-        (alignment["shift"] + s).alias("start"), (alignment["shift"] + s + length).alias("end"),
+    length = F.least(F.size(alignment.words), F.lit(window))
+
+    def compare(seen: Column, word: Column) -> Column:
+        run = F.when(F.get(doc_words, alignment["shift"] + seen.i) == word, seen.run + 1).otherwise(0)
+        ends = F.when(run >= length, F.concat(seen.ends, F.array(seen.i + 1))).otherwise(seen.ends)
+        return F.struct((seen.i + 1).alias("i"), run.alias("run"), ends.alias("ends"))
+
+    nothing = F.struct(F.lit(0).alias("i"), F.lit(0).alias("run"), F.array().cast("array<int>").alias("ends"))
+    return F.transform(F.aggregate(alignment.words, nothing, compare).ends, lambda end: F.struct(
+        (alignment["shift"] + end - length).alias("start"), (alignment["shift"] + end).alias("end"),
         alignment.item_id.alias("item_id")))
 
 
@@ -117,7 +121,9 @@ def phrase_matches(docs: DataFrame, index: PositionalIndex, items: DataFrame, wi
     texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key")).join(
         wanted.withColumnRenamed("doc_id", "_doc").withColumnRenamed("text_key", "_key"),
         F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
-    texts = texts.select("doc_id", "text_key", words_of(F.col("text")).alias("doc_words"), "alignments")
+    # Written, so that a text is split into words once and not again for every word compared.
+    texts = stage_table(texts.select("doc_id", "text_key", words_of(F.col("text")).alias("doc_words"), "alignments"),
+                        "aligned-documents")
     return (texts.select("doc_id", "text_key", F.flatten(F.transform(
                 "alignments", lambda a: _occurrences(F.col("doc_words"), a, window))).alias("matches"))
             .where(F.size("matches") > 0).dropDuplicates(["doc_id", "text_key"]))
