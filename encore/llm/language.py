@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -102,6 +103,16 @@ def train_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageM
     return LanguageModel([*languages, UNKNOWN], np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32))
 
 
+def _probabilities(logs: np.ndarray) -> np.ndarray:
+    """Each row of log-likelihoods as shares of one."""
+    shares = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return shares / shares.sum(axis=1, keepdims=True)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.ravel())
+
+
 def _score(batches: Iterator[pa.RecordBatch], scores: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text").fill_null("")
@@ -114,16 +125,11 @@ def _score(batches: Iterator[pa.RecordBatch], scores: np.ndarray) -> Iterator[pa
                 total[first:last, column] += np.diff(np.append(sums[starts], sums[-1]))
             sums = np.append(0, np.cumsum(use))
             seen[first:last] += np.diff(np.append(sums[starts], sums[-1]))
+        total /= _OVERLAP
+        kept = ["doc_id", "text_key", "declared", "host"]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "text_key", "declared", "host")), pa.array(seen),
-             pa.ListArray.from_arrays(np.arange(0, total.size + 1, scores.shape[1], dtype=np.int32), (total / _OVERLAP).ravel())],
-            ["doc_id", "text_key", "declared", "host", "n_trigrams", "scores"])
-
-
-def _normalised(logs: Column) -> Column:
-    """Probabilities from an array of log-likelihoods."""
-    shifted = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(shifted, lambda x: x / F.aggregate(shifted, F.lit(0.0), lambda a, b: a + b))
+            [*(batch.column(c) for c in kept), pa.array(seen), _lists(total), _lists(_probabilities(total))],
+            [*kept, "n_trigrams", "scores", "p"])
 
 
 def _shares(scored: DataFrame, by: list[str], n: int, prefix: str) -> DataFrame:
@@ -154,9 +160,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, host: str | None =
     kind = dict(docs.dtypes)["doc_id"]
     scored = stage_table(columns.mapInArrow(
         lambda b: _score(b, scores),
-        f"doc_id {kind}, text_key long, declared string, host string, n_trigrams long, scores array<double>")
-        .withColumn("suffix", F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)))
-        .withColumn("p", _normalised(F.col("scores"))), "language-scores")
+        f"doc_id {kind}, text_key long, declared string, host string, n_trigrams long, scores array<double>, p array<double>")
+        .withColumn("suffix", F.when(F.col("host").contains("."), F.substring_index("host", ".", -1))), "language-scores")
     known = scored.where("n_trigrams > 0")
     everywhere = _shares(known, [], n, "counts").first()["counts"]
     total = sum(x or 0 for x in everywhere)
@@ -174,10 +179,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, host: str | None =
     hosts, said = (stage_table(x, "language-priors") for x in (hosts, said))
     judged = (scored.join(broadcast_if_small(hosts, 8 * n + 64), F.col("host") == F.col("_host"), "left")
               .join(broadcast_if_small(said, 8 * n + 32), F.col("declared") == F.col("_declared"), "left"))
-    logs = F.zip_with(F.zip_with("scores", F.coalesce("host_prior", prior), lambda s, q: s + F.log(q)),
-                      F.coalesce("said", F.array_repeat(F.lit(0.0), n)), lambda a, b: a + b)
-    judged = judged.withColumn("posterior", _normalised(logs)).withColumn("confidence", F.array_max("posterior"))
-    best = F.element_at(F.lit(names), F.array_position("posterior", F.col("confidence")).cast("int"))
+
+    @F.pandas_udf("best int, confidence double")
+    def fused(scores: pd.Series, prior: pd.Series, said: pd.Series) -> pd.DataFrame:
+        shares = _probabilities(np.stack(scores) + np.log(np.stack(prior)) + np.stack(said))
+        return pd.DataFrame({"best": shares.argmax(axis=1), "confidence": shares.max(axis=1)})
+
+    evidence = fused("scores", F.coalesce("host_prior", prior), F.coalesce("said", F.array_repeat(F.lit(0.0), n)))
+    judged = judged.withColumn("fused", evidence).withColumn("confidence", F.col("fused.confidence"))
+    best = F.get(F.lit(names), F.col("fused.best"))
     judged = judged.withColumn("language", F.when(F.col("n_trigrams") > 0, best).otherwise(UNKNOWN))
     return judged.select("doc_id", "text_key", "language", "confidence", (
         (F.col("language") != UNKNOWN) & (F.col("confidence") >= min_confidence)).alias("accepted"))
