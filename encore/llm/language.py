@@ -148,8 +148,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, host: str | None =
 
     Takes ``docs`` (doc_id, text) and the names of the columns with its host or source and with its
     declared language, if it has them; other columns are ignored.  Returns one row per input row:
-    doc_id, text_key, language, confidence and accepted.  A text is rejected if it has no letters, as
-    null and empty texts, if it looks like none of the model's languages (then its language is "und"),
+    doc_id, text_key, language, confidence and accepted.  A text is rejected if it has no trigram with
+    a letter in it, as null and empty texts, if it looks like none of the model's languages (then its language is "und"),
     or if the best language is less likely than ``min_confidence``.  Without a host or a declaration
     the other evidence decides.
     """

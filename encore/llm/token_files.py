@@ -43,7 +43,7 @@ _COUNTS = "<QQQQ"  # ids, documents, documents without an id, where the offsets
 # Characters tokenized, and ids read back, at once.
 BATCH_CHARS = 4_000_000
 BATCH_IDS = 4_000_000
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 WORDS_AT_ONCE = 10_000
 # A space with a non-space on either side always starts a new word of a byte-level tokenizer.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
