@@ -29,7 +29,7 @@ MIN_CONFIDENCE = 0.5
 # Weight of the coarser level, in texts, when a host's or suffix's languages are estimated.
 PRIOR_WEIGHT = 20.0
 _BUCKET_BITS = 18
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 19
 # Each letter is in three trigrams, so their likelihoods count a third.
 _OVERLAP = 3.0
 # Capital letters become small, other ASCII characters than letters become spaces.

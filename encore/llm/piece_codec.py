@@ -34,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words remembered by a process, in two halves: the older half goes when the newer one is full.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 40
 # Characters of text turned into one Arrow batch of ids.
 BATCH_CHARS = 4_000_000
