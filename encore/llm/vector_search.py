@@ -37,16 +37,19 @@ _TEST_QUERIES = 500
 _GRAPH_DEGREE = 24
 # Vectors of a list, and queries for it, that one task compares at once.
 _GROUP_ROWS = 20_000
+# Vectors that walk the centroid graph together.
+_AT_ONCE = 2000
 
 
 @dataclass
 class ListIndex:
-    """Centroids, their neighbour graph, the length all vectors are brought to, and the pruning ratio."""
+    """Centroids, their neighbour graph, the length all vectors are brought to, the pruning ratio and the sample."""
 
     centroids: np.ndarray
     graph: np.ndarray
     length: float
     ratio: float
+    sample: np.ndarray
 
 
 def usable(vector: Column) -> Column:
@@ -114,8 +117,10 @@ def _closest(queries: np.ndarray, index: ListIndex, n: int) -> tuple[np.ndarray,
 
 def _own_lists(points: np.ndarray, index: ListIndex) -> tuple[np.ndarray, np.ndarray]:
     """(row, list) for every list a vector belongs to."""
-    lists, distances = _closest(points, index, MAX_COPIES)
-    return np.nonzero(distances <= distances[:, :1] * BORDER_RATIO)[0], lists[distances <= distances[:, :1] * BORDER_RATIO]
+    found = [_closest(points[i:i + _AT_ONCE], index, MAX_COPIES) for i in range(0, len(points), _AT_ONCE)]
+    lists, distances = (np.concatenate(x) for x in zip(*found))
+    near = distances <= distances[:, :1] * BORDER_RATIO
+    return np.nonzero(near)[0], lists[near]
 
 
 def fit_lists(sample: np.ndarray, n_rows: int, length: float, k: int, recall: float = TARGET_RECALL) -> ListIndex:
@@ -129,7 +134,7 @@ def fit_lists(sample: np.ndarray, n_rows: int, length: float, k: int, recall: fl
     n_lists = int(np.clip(n_rows // LIST_ROWS, 1, min(MAX_LISTS, max(1, len(points) // 8))))
     centroids = _balanced_centroids(points, n_lists, rng)
     graph = np.argsort(_squared(centroids, centroids), axis=1, kind="stable")[:, 1:_GRAPH_DEGREE + 1]
-    index = ListIndex(centroids, graph, length, 1.0)
+    index = ListIndex(centroids, graph, length, 1.0, sample.astype(np.float32))
     if n_lists == 1:
         return index
     tests = rng.choice(len(points), min(_TEST_QUERIES, len(points)), replace=False)
@@ -150,29 +155,40 @@ def fit_lists(sample: np.ndarray, n_rows: int, length: float, k: int, recall: fl
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), dtype=np.float64)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def _assign(batches: Iterator[pa.RecordBatch], index: ListIndex) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+        for part in (batch.slice(i, _AT_ONCE) for i in range(0, batch.num_rows, _AT_ONCE)):
             rows, lists = _own_lists(_lengthened(_matrix(part.column("vector")), index.length), index)
             own = part.take(pa.array(rows))
             yield pa.RecordBatch.from_arrays([pa.array(lists, pa.int32()), own.column("id"), own.column("vector")],
                                              ["list", "id", "vector"])
 
 
+def _least_scores(queries: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """A score that the ``k`` best rows of each query are sure to reach, because ``k`` rows of the sample do."""
+    if len(sample) < k:
+        return np.full(len(queries), -np.inf)
+    parts = [q @ sample.T.astype(np.float64) for q in np.array_split(queries, len(queries) // 200 + 1)]
+    return np.concatenate([np.partition(p, len(sample) - k, axis=1)[:, len(sample) - k] for p in parts])
+
+
 def _route(batches: Iterator[pa.RecordBatch], index: ListIndex, sizes: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+        for part in (batch.slice(i, _AT_ONCE) for i in range(0, batch.num_rows, _AT_ONCE)):
             queries = _matrix(part.column("vector"))
             lists, distances = _closest(np.column_stack([queries, np.zeros(len(queries))]), index, len(sizes))
             before = np.cumsum(sizes[lists], axis=1) - sizes[lists]
-            # Lists beyond the ratio are read only until there are enough candidates.
-            rows, places = np.nonzero((distances <= distances[:, :1] * index.ratio) | (before < MAX_COPIES * k))
+            # The closest lists that together hold enough candidates are always read, and read in full.
+            first = before < MAX_COPIES * k
+            rows, places = np.nonzero((distances <= distances[:, :1] * index.ratio) | first)
             own = part.take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(lists[rows, places], pa.int32()), own.column("id"), own.column("vector")],
-                                             ["list", "id", "vector"])
+            least = np.where(first[rows, places], -np.inf, _least_scores(queries, index.sample, 2 * k)[rows])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(lists[rows, places], pa.int32()), own.column("id"), own.column("vector"), pa.array(least)],
+                ["list", "id", "vector", "least"])
 
 
 def _best_of_list(queries: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -186,8 +202,8 @@ def _best_of_list(queries: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.Da
         rough = own @ vectors.T
         n = min(len(ids), k)
         # Rounding in the matrix product may swap near-equal scores, so all that could belong are kept.
-        least = np.partition(rough, len(ids) - n, axis=1)[:, len(ids) - n]
-        rows, places = np.nonzero(rough >= (least - 1e-12 * np.maximum(np.abs(least), 1))[:, None])
+        least = np.maximum(np.partition(rough, len(ids) - n, axis=1)[:, len(ids) - n], part["least"].to_numpy())
+        rows, places = np.nonzero(rough >= (least - 1e-6 * np.abs(least))[:, None])
         out.append(pd.DataFrame({"query": part["id"].to_numpy()[rows], "id": ids[places],
                                  "score": (own[rows] * vectors[places]).sum(axis=1)}))
     return pd.concat(out)
@@ -219,7 +235,7 @@ def nearest(table: DataFrame, is_query: Column, k: int, recall: float = TARGET_R
     result = "query_id long, rank int, vec_id long, score double"
     if not sample.num_rows:
         return table.sparkSession.createDataFrame([], result)
-    index = fit_lists(_matrix(sample.column("vector")), n_rows, length, k, recall)
+    index = fit_lists(_matrix(sample.column("vector").combine_chunks()), n_rows, length, k, recall)
 
     schema = "list int, id long, vector array<double>"
     vectors = distinct.select("id", F.col("vector").cast("array<double>").alias("vector"))
@@ -228,7 +244,7 @@ def nearest(table: DataFrame, is_query: Column, k: int, recall: float = TARGET_R
     for row in members.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
     routed = stage_table(vectors.join(asked.select(F.col("query").alias("id")).distinct(), "id", "left_semi").mapInArrow(
-        lambda b: _route(b, index, sizes, k), schema), "routed-queries")
+        lambda b: _route(b, index, sizes, k + 1), f"{schema}, least double"), "routed-queries")
     # Long lists and lists that many queries read are split, so no task holds more than a bounded part.
     busiest = routed.groupBy("list").count().agg(F.max("count")).first()[0] or 0
     parts, shares = int(sizes.max() // _GROUP_ROWS + 1), int(busiest // _GROUP_ROWS + 1)
