@@ -85,8 +85,11 @@ def sample_exact(df: DataFrame, n: int, seed: int, id_col: str = "row_id", bits:
             raise ValueError(f"cannot sample {n} rows from {total}")
         return {(0,): n}
 
-    marked = mark_first(df.withColumn("_all", F.lit(0)), quota, ["_all"], seed, id_col, "_selected", bits)
-    return marked.where("_selected").drop("_selected", "_all")
+    # Repeated deliveries share an id; numbered, each is drawn for itself.
+    copy = F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))
+    numbered = df.withColumn("_all", F.lit(0)).withColumn("_draw", F.xxhash64(id_col, copy))
+    marked = mark_first(numbered, quota, ["_all"], seed, "_draw", "_selected", bits)
+    return marked.where("_selected").drop("_selected", "_all", "_draw")
 
 
 def stratified_quotas(label_counts: dict, test_size: int) -> dict:

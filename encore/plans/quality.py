@@ -132,7 +132,7 @@ def late_play_report(spark: SparkSession, root: str) -> DataFrame:
     return lateness_by_day(read_table(spark, root, "plays"))
 
 
-ISRC_PATTERN = r"^[A-Z]{2}[A-Z0-9]{3}[0-9]{7}$"
+ISRC_PATTERN = r"^[A-Z]{2}[A-Z0-9]{3}[0-9]{7}\z"
 
 
 def isrc_check(extra: DataFrame) -> DataFrame:

@@ -24,6 +24,12 @@ def test_sample_exact_size_and_repeatable(spark, small_root):
     assert key(a) == key(b)
 
 
+def test_repeated_deliveries_are_drawn_independently(spark):
+    twice = spark.range(4000).withColumnRenamed("id", "row_id").withColumn("x", F.explode(F.array(F.lit(1), F.lit(1))))
+    drawn = sample_exact(twice, 4000, 3).groupBy("row_id").count()
+    assert 1700 < drawn.where("count = 1").count() < 2300  # 2000 expected
+
+
 def test_sample_fails_when_too_large(spark, small_root):
     plays = spark.read.parquet(f"{small_root}/plays.parquet")
     with pytest.raises(ValueError):
