@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,16 +75,17 @@ def mark_first(df: DataFrame, quotas, by: list[str], seed: int,
     return whole.unionByName(partial).select(*df.columns, out)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, id_col: str = "row_id", bits: int = 16) -> DataFrame:
-    """Exactly ``n`` rows drawn uniformly without replacement; fails if ``n`` exceeds the rows."""
-    if n < 0:
-        raise ValueError("sample size must not be negative")
+def sample_exact(df: DataFrame, n: int | Callable[[int], int], seed: int, id_col: str = "row_id", bits: int = 16) -> DataFrame:
+    """Exactly ``n`` rows drawn uniformly without replacement; fails if ``n`` exceeds the rows.
 
+    ``n`` may also be a function from the row count to the sample's size.
+    """
     def quota(totals: dict) -> dict:
         total = sum(totals.values())
-        if n > total:
-            raise ValueError(f"cannot sample {n} rows from {total}")
-        return {(0,): n}
+        size = n(total) if callable(n) else n
+        if not 0 <= size <= total:
+            raise ValueError(f"cannot sample {size} rows from {total}")
+        return {(0,): size}
 
     # Repeated deliveries share an id; numbered, each is drawn for itself.
     copy = F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))

@@ -25,7 +25,7 @@ from encore.functions.columns import (
 from encore.operators.encoding import apply_dictionary, first_seen_dictionary
 from encore.operators.stats import group_mode, top_k
 from encore.session import new_run_dir
-from encore.sources.tables import read_table, write_table
+from encore.sources.tables import read_table, write_table, written
 
 DEFAULT_AS_OF = "2026-07-01"
 GENRE_KEYS = ["artist_name", "lyricist", "composer"]
@@ -44,11 +44,12 @@ def _mode_fill(df: DataFrame, key: str, source: str, target: str) -> DataFrame:
 def fill_steps(df: DataFrame, base: str, keys: list[str], prefix: str) -> DataFrame:
     """Cascade of group-mode fills, keeping each step as ``<prefix>0`` .. ``<prefix>N``.
 
-    Step i fills from rows sharing ``keys[i]``, counting values filled before.
+    Step i fills from rows sharing ``keys[i]``, counting values filled before.  Each step reads
+    its input twice, so its result is written; otherwise the plan would double with every step.
     """
     out = df.withColumn(f"{prefix}0", F.col(base))
     for i, key in enumerate(keys):
-        out = _mode_fill(out, key, f"{prefix}{i}", f"{prefix}{i + 1}")
+        out = written(_mode_fill(out, key, f"{prefix}{i}", f"{prefix}{i + 1}"), "fill_steps")
     return out
 
 
@@ -125,8 +126,8 @@ def song_fill_table(songs: DataFrame, extra: DataFrame) -> DataFrame:
     return fill_steps(genres, "language_raw", LANGUAGE_KEYS, "l")
 
 
-def build_song_features(songs: DataFrame, extra: DataFrame, k: int = 15) -> DataFrame:
-    steps = song_fill_table(songs, extra)
+def build_song_features(steps: DataFrame, k: int = 15) -> DataFrame:
+    """Song features from the filled songs of ``song_fill_table``."""
     regions = steps.where(F.col("region").isNotNull()).groupBy("region").agg(F.count(F.lit(1)).alias("n"))
     ranks = top_k(regions, k, [F.desc("n"), F.asc("region")], "region_rank").select("region", "region_rank")
     out = steps.join(ranks, on="region", how="left")
@@ -139,19 +140,24 @@ def build_song_features(songs: DataFrame, extra: DataFrame, k: int = 15) -> Data
         F.col("g3").cast("int").alias("genre_id_1"),
         genre_token("genre_ids", 2).alias("genre_id_2"),
         genre_token("genre_ids", 3).alias("genre_id_3"),
-        "name", F.col("region_rank").cast("int").alias("region_rank"),
+        "name", "region", F.col("region_rank").cast("int").alias("region_rank"),
     )
 
 
-def song_features(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
-    """Writes the song feature table (one row per catalogue song) and returns it.
+def write_song_features(songs: DataFrame, extra: DataFrame, path: str, k: int = 15) -> DataFrame:
+    """Write the song features to ``path/features`` and the genres and languages missing before and
+    after each fill to ``path/missing_counts``; return the features."""
+    steps = song_fill_table(songs, extra)
+    write_table(missing_counts(steps), f"{path}/missing_counts")
+    write_table(build_song_features(steps, k), f"{path}/features")
+    return songs.sparkSession.read.parquet(f"{path}/features")
 
-    The missing counts around each fill step are the ``imputation_audit`` job.
-    """
-    path = new_run_dir(spark, "song_features")
-    write_table(build_song_features(read_table(spark, root, "songs"),
-                                    read_table(spark, root, "song_extra"), k), path)
-    return spark.read.parquet(path)
+
+def song_features(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """Writes the song feature table (one row per catalogue song) beside the missing counts of its
+    fills, and returns it."""
+    return write_song_features(read_table(spark, root, "songs"), read_table(spark, root, "song_extra"),
+                               new_run_dir(spark, "song_features"), k)
 
 
 def genre_mode_cascade(spark: SparkSession, root: str) -> DataFrame:
@@ -181,8 +187,8 @@ AUDIT_STEPS = [
 ]
 
 
-def fill_audit(songs: DataFrame, extra: DataFrame) -> DataFrame:
-    steps = song_fill_table(songs, extra)
+def missing_counts(steps: DataFrame) -> DataFrame:
+    """Missing genres and languages before and after each fill step of ``song_fill_table``."""
     wide = steps.agg(*[F.count_if(F.col(c).isNull()).alias(c) for _, _, _, c in AUDIT_STEPS])
     entries = [F.struct(F.lit(no).cast("int").alias("step_no"), F.lit(col).alias("column_name"),
                         F.lit(step).alias("step"), F.col(c).cast("long").alias("missing"))
@@ -193,7 +199,8 @@ def fill_audit(songs: DataFrame, extra: DataFrame) -> DataFrame:
 def imputation_audit(spark: SparkSession, root: str) -> DataFrame:
     """Writes and returns the missing genre and language counts before and after each fill step."""
     path = new_run_dir(spark, "imputation_audit")
-    write_table(fill_audit(read_table(spark, root, "songs"), read_table(spark, root, "song_extra")), path)
+    steps = song_fill_table(read_table(spark, root, "songs"), read_table(spark, root, "song_extra"))
+    write_table(missing_counts(steps), path)
     return spark.read.parquet(path)
 
 

@@ -336,3 +336,63 @@ def cold_start(plays: DataFrame, days: int = COLD_START_DAYS) -> DataFrame:
 def song_cold_start_report(spark: SparkSession, root: str) -> DataFrame:
     """Plays and replay rate of songs in their first week versus later."""
     return cold_start(read_table(spark, root, "plays"))
+
+
+def genre_consistency(songs: DataFrame) -> DataFrame:
+    """Per artist, the commonest main genre and language and their shares of the songs that have one.
+
+    Songs are counted per artist and value first, so a very large artist is a few counts.
+    """
+    long = songs.where(F.col("artist_name").isNotNull()).select(
+        "artist_name", F.explode(F.array(
+            F.struct(F.lit("genre").alias("kind"), genre_token("genre_ids", 1).alias("value")),
+            F.struct(F.lit("language").alias("kind"), null_sentinel("language", -1).alias("value")))).alias("v"))
+    counts = long.groupBy("artist_name", "v").agg(F.count(F.lit(1)).alias("n"))
+
+    def known(kind: str, value) -> F.Column:
+        return F.when((F.col("v.kind") == kind) & F.col("v.value").isNotNull(), value)
+
+    main = F.struct("n", (-F.col("v.value").cast("long")).alias("least"), F.col("v.value").alias("value"))
+    per_artist = counts.groupBy("artist_name").agg(
+        F.sum(F.when(F.col("v.kind") == "genre", F.col("n"))).alias("songs"),
+        *[agg for kind in ["genre", "language"] for agg in (
+            F.coalesce(F.sum(known(kind, F.col("n"))), F.lit(0)).alias(f"{kind}_songs"),
+            F.max(known(kind, main)).alias(kind))])
+    return per_artist.select(
+        "artist_name", "songs",
+        "genre_songs", F.col("genre.value").alias("main_genre"), rate(F.col("genre.n"), F.col("genre_songs")).alias("genre_share"),
+        "language_songs", F.col("language.value").alias("main_language"),
+        rate(F.col("language.n"), F.col("language_songs")).alias("language_share"))
+
+
+def artist_genre_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """How far each artist keeps to one genre and language: the premise of filling both from related songs."""
+    return genre_consistency(read_table(spark, root, "songs"))
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def first_context_retention(plays: DataFrame, after_days: int = 30, window_days: int = 7) -> DataFrame:
+    """Users by the context of their first play, and how many play again ``after_days`` later.
+
+    A user counts as observed if the log lasts until the end of their window of ``window_days``.
+    """
+    timed = plays.where(F.col("played_at").isNotNull()).withColumn("_at", F.unix_micros("played_at"))
+    last = F.lit(timed.agg(F.max("_at")).first()[0])
+    first = timed.groupBy("msno").agg(F.min(F.struct("_at", "row_id", *CONTEXT_COLUMNS)).alias("first"))
+    since = F.col("_at") - F.col("first._at")
+    start, end = after_days * DAY_MICROS, (after_days + window_days) * DAY_MICROS
+    users = timed.select("msno", "_at").join(first, on="msno").groupBy("msno", "first").agg(
+        F.max((since >= start) & (since < end)).alias("returned"))
+    users = users.select("first.*", (last - F.col("first._at") >= end).alias("observed"), "returned")
+    long = unpivot_columns(users, CONTEXT_COLUMNS, ids=["observed", "returned"])
+    out = long.groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if("observed").alias("observed"),
+        F.count_if(F.col("observed") & F.col("returned")).alias("retained"))
+    return out.withColumn("retention", rate(F.col("retained"), F.col("observed")))
+
+
+def listener_retention_by_first_context(spark: SparkSession, root: str) -> DataFrame:
+    """Share of users still playing a month after their first play, by the context of that play."""
+    return first_context_retention(read_table(spark, root, "plays"))

@@ -6,9 +6,14 @@ at the scan instead of silently changing a column's type downstream.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.session import new_run_dir
+
 PLAYS_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
     T.StructField("msno", T.StringType()),
@@ -75,10 +80,37 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of ``job`` and read it back.
+
+    What follows is planned on the written table, however long the plan behind it,
+    and starts from it again when an executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """Sizes and modification times of the files or folders ``paths``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        parts.append(f"{fs.getContentSummary(hpath).getLength()}:{fs.getFileStatus(hpath).getModificationTime()}")
+    return ",".join(parts)
+
+
+CSV_FILE_ROWS = 1_000_000
+
 # CSV options that keep text exactly as stored: quotes are escaped by doubling,
 # and leading or trailing blanks (a one-space fill value, for one) survive.
 _CSV_OPTIONS = {
     "header": "true",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -86,16 +118,22 @@ _CSV_OPTIONS = {
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV file with a header row; an empty field is null.
+    """Read a CSV file with a header row; an empty field is null, a quoted empty field an empty text.
 
-    Without a schema, types are inferred, which costs an extra pass and should
-    be kept to exploration.
+    Fields may hold line breaks, so a file is read by one task: keep files small
+    (``csv_sink`` does).  Without a schema, types are inferred, which costs an extra
+    pass and should be kept to exploration.
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    # The reader would take both kinds of empty field for null, so the quoted kind
+    # gets a name that no text can hold by chance.
+    empty = uuid.uuid4().hex
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine="true", emptyValue=empty)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[F.when(F.col(f"`{f.name}`") == empty, "").otherwise(F.col(f"`{f.name}`")).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header, preserving blanks and quotes for a round trip."""
-    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    """Write a table as CSV with a header so that ``csv_scan`` returns every value unchanged."""
+    df.write.mode("errorifexists").options(**_CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)

@@ -12,6 +12,7 @@ JOBS = [
     "registration_cohort_replay", "context_cross_frequency", "context_value_counts",
     "song_region_replay", "play_activity_counts", "context_conditional_probabilities",
     "key_skew_report", "replay_rate_by_tenure", "song_cold_start_report",
+    "artist_genre_consistency", "listener_retention_by_first_context",
 ]
 
 

@@ -36,6 +36,13 @@ def test_sample_fails_when_too_large(spark, small_root):
         sample_exact(plays, plays.count() + 1, 1)
 
 
+def test_default_sample_size(spark, small_root):
+    assert [splits.sample_size(total, None) for total in (3, 249_999, 250_000, 10**6)] == [1, 124_999, 250_000, 250_000]
+    assert splits.sample_size(100, 0.29) == 29 and splits.sample_size(100, 7) == 7
+    total = spark.read.parquet(f"{small_root}/plays.parquet").count()
+    assert splits.sample_plays(spark, small_root).count() == total // 2
+
+
 def test_sample_many_buckets(spark, small_root):
     plays = spark.read.parquet(f"{small_root}/plays.parquet")
     assert sample_exact(plays, 1234, 7, bits=20).count() == 1234
@@ -99,7 +106,7 @@ def test_ingest_members_keeps_first_row(spark):
     rows = [(3, "u1", 1, 20, None, 4, 20200101, 20300101), (1, "u1", 2, 30, None, 4, 20200101, 20300101),
             (2, "", 1, 0, None, 4, 20200101, 20300101)]
     df = spark.createDataFrame(rows, ingest.SCHEMAS["members"])
-    reason = ingest.first_per_key(df, "msno", [F.col("member_row_id")],
+    reason = ingest.first_per_key(df, "msno", ["member_row_id"],
                                   F.when(F.col("msno") == "", F.lit("missing_msno")))
     got = {r["member_row_id"]: r["r"] for r in df.select("member_row_id", reason.alias("r")).collect()}
     assert got == {1: None, 3: "repeated_msno", 2: "missing_msno"}
