@@ -139,55 +139,91 @@ class WordCachingTokenizer:
     """A tokenizer of the ``tokenizers`` library that encodes repeated words once.
 
     A byte-level tokenizer treats words apart, so its ids for a text are those of the words in turn.
-    Other kinds of tokenizer get whole texts.
+    Other kinds of tokenizer, and texts that hold one of the tokenizer's added tokens, go through the
+    library whole.
     """
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True  # control strings inside a text are ordinary text
         kind = json.loads(definition)
         split = kind.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not kind.get("normalizer"))
-        self.known: dict[str, bytes] = {}
-        self.line_break = self.library.encode("\n", add_special_tokens=False).ids
+        self.added = [token["content"] for token in kind.get("added_tokens") or []]
+        # Ids of words by what stands before them: a space, or nothing (also after a line break).
+        self.known: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
+        self.marks = {mark: self._whole([mark])[0] for mark in "\n.,;:!?"}
 
-    def _ids(self, words: list[str], before: str) -> list[bytes]:
-        """Ids of each word with ``before`` in front of it.
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        """Ids the library gives for each text."""
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
 
-        The library takes far longer for many short texts than for a long one.  So words without white
-        space go through it in one text: a line break between two of them is always a token of its own.
+    def _ask(self, words: list[str], before: str) -> None:
+        """Have the library encode ``words``, which hold no white space.
+
+        It takes far longer for many short texts than for a long one.  So the words go through it in
+        one text: a line break between two of them is always a token of its own.
+        """
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            some = words[i:i + WORDS_AT_ONCE]
+            raw = self._whole(["\n".join(before + w for w in some)])[0]
+            cuts = np.flatnonzero(np.frombuffer(raw, np.uint32) == np.frombuffer(self.marks["\n"], np.uint32)[0]).tolist()
+            ends = [*cuts, len(raw) // 4]
+            self.known[before].update(zip(some, (raw[4 * a:4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], ends))))
+
+    def _learn(self, words: set[str], before: str) -> None:
+        """Remember the ids of ``words``, most of which are made of parts known already.
+
+        A line break between two words, and a mark that ends a word of letters, are tokens of their own.
         """
-        if any(not w or _SPACE.search(w) for w in words):
-            found = self.library.encode_batch_fast([before + w for w in words], add_special_tokens=False)
-            return [array("I", x.ids).tobytes() for x in found]
-        text = "\n".join(before + w for w in words)
-        ids = np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-        cuts, raw = np.flatnonzero(ids == self.line_break[0]).tolist(), ids.tobytes()
-        return [raw[4 * a:4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], [*cuts, len(ids)])]
+        known = self.known[before]
+        lines, spaced, marked, plain = {}, [], [], set()
+        for word in words:
+            if not word or _SPACE.search(word):
+                parts = word.split("\n")
+                if all(parts) and not any(map(_SPACE.search, parts)):
+                    lines[word] = parts
+                else:
+                    spaced.append(word)
+            # Letters added to Unicode lately may be none to the library, so only old ones count.
+            elif word[-1] in self.marks and "A" <= word[-2:-1] <= "\u024f" and word[-2].isalpha():
+                marked.append(word)
+            else:
+                plain.add(word)
+        if lines:
+            self._learn({parts[0] for parts in lines.values()}.difference(known), before)
+            starts = self.known[""]
+            self._learn({part for parts in lines.values() for part in parts[1:]}.difference(starts), "")
+            for word, parts in lines.items():
+                known[word] = self.marks["\n"].join([known[parts[0]], *(starts[part] for part in parts[1:])])
+        plain.update(word[:-1] for word in marked)
+        self._ask([word for word in plain if word not in known], before)
+        for word in marked:
+            known[word] = known[word[:-1]] + self.marks[word[-1]]
+        if spaced:
+            known.update(zip(spaced, self._whole([before + word for word in spaced])))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, the same as the library gives for it."""
-        if not self.by_word:
-            found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(x.ids, np.uint32) for x in found]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        whole = [i for i, t in enumerate(texts) if not self.by_word or any(token in t for token in self.added)]
+        found = dict(zip(whole, self._whole([texts[i] for i in whole]))) if whole else {}
+        if sum(map(len, self.known.values())) > REMEMBERED_WORDS:
+            for words in self.known.values():
+                words.clear()
         # Every word but a text's first has a space before it; the space is left out of the keys.
-        known, split = self.known, [t.split(" ") for t in texts]
-        new = {w for words in split for w in words[1:] if w not in known}
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in (*new, *(words[0] for words in split))):
+        known, starts = self.known[" "], self.known[""]
+        split = {i: t.split(" ") for i, t in enumerate(texts) if i not in found}
+        new = {w for words in split.values() for w in words[1:] if w not in known}
+        if any(not w or w[0].isspace() or w[-1].isspace() for w in (*new, *(words[0] for words in split.values()))):
             # Somewhere a space stands beside other white space, where it need not start a word.
-            split = [_BETWEEN_WORDS.split(t) for t in texts]
-            new = {w for words in split for w in words[1:] if w not in known}
-        plain = [w for w in new if not _SPACE.search(w)]
-        spaced = list(new.difference(plain))
-        for group in (spaced, *(plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE))):
-            known.update(zip(group, self._ids(group, " ")) if group else ())
-        firsts = list({words[0] for words in split})
-        first_ids = dict(zip(firsts, self._ids(firsts, "")))
-        return [np.frombuffer(first_ids[words[0]] + b"".join(map(known.__getitem__, words[1:])), np.uint32)
-                for words in split]
+            split = {i: _BETWEEN_WORDS.split(texts[i]) for i in split}
+            new = {w for words in split.values() for w in words[1:] if w not in known}
+        self._learn(new, " ")
+        self._learn({words[0] for words in split.values()}.difference(starts), "")
+        for i, words in split.items():
+            found[i] = starts[words[0]] + b"".join(map(known.__getitem__, words[1:]))
+        return [np.frombuffer(found[i], np.uint32) for i in range(len(texts))]
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], definition: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:

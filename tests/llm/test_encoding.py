@@ -52,6 +52,13 @@ def test_words_equal_whole_texts(tokenizer, texts):
     assert [x.tolist() for x in tokenizer.encode(texts)] == [x.ids for x in whole]
 
 
+def test_added_tokens_and_line_starts_equal_library(tokenizer):
+    # Made-up texts with the tokenizer's own end marker, marks after letters and digits, and line breaks.
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "one.\nTwo,\nthree 4.\n5", "it's. it's", "x\n\ny.\r\nz", "é. ß!\n"]
+    whole = tokenizer.library.encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in tokenizer.encode(texts)] == [x.ids for x in whole]
+
+
 @pytest.mark.parametrize("bits", [1, 5, 8, 15, 16, 17, 24, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 2 ** bits, 999).astype(np.uint32)
