@@ -1,45 +1 @@
 """Column expressions shared by the jobs; each is a native Spark expression."""
-
-from encore.functions.columns import (
-    col_of,
-    strip_ws,
-    is_int_token,
-    int_token,
-    genre_token,
-    isrc_region,
-    log_positive,
-    year_of_int_date,
-    parse_int_date,
-    log_days_since,
-    valid_age,
-    age_state,
-    age_band,
-    threshold_flag,
-    cross_feature,
-    delay_seconds,
-    blank_text,
-    null_sentinel,
-    rate,
-)
-
-__all__ = [
-    "col_of",
-    "strip_ws",
-    "is_int_token",
-    "int_token",
-    "genre_token",
-    "isrc_region",
-    "log_positive",
-    "year_of_int_date",
-    "parse_int_date",
-    "log_days_since",
-    "valid_age",
-    "age_state",
-    "age_band",
-    "threshold_flag",
-    "cross_feature",
-    "delay_seconds",
-    "blank_text",
-    "null_sentinel",
-    "rate",
-]

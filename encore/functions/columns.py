@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "col_of", "strip_ws", "is_int_token", "int_token", "genre_token", "isrc_region",
     "log_positive", "year_of_int_date", "parse_int_date", "log_days_since", "valid_age",
-    "age_state", "age_band", "threshold_flag", "cross_feature", "delay_seconds",
+    "age_state", "age_band", "threshold_flag", "delay_seconds",
     "blank_text", "null_sentinel", "rate",
 ]
 
@@ -102,16 +102,6 @@ def threshold_flag(c: Column | str, below: float | None = None, above: float | N
     return F.coalesce(cond, F.lit(False))
 
 
-def cross_feature(cols: list[str], sep: str = "+") -> Column:
-    """Concatenate columns with a separator; null if any part is null (fill first)."""
-    parts = []
-    for i, name in enumerate(cols):
-        if i:
-            parts.append(F.lit(sep))
-        parts.append(F.col(name))
-    return F.concat(*parts)
-
-
 def delay_seconds(logged_at: Column | str, played_at: Column | str) -> Column:
     """Arrival delay in seconds as a double; negative when the client clock runs ahead."""
     return (F.unix_micros(col_of(logged_at)) - F.unix_micros(col_of(played_at))) / F.lit(1e6)
@@ -120,7 +110,7 @@ def delay_seconds(logged_at: Column | str, played_at: Column | str) -> Column:
 def blank_text(c: Column | str) -> Column:
     """True for a non-null text that is empty or only white space."""
     c = col_of(c)
-    return c.isNotNull() & (strip_ws(c) == "")
+    return c.isNotNull() & ~c.rlike(r"\S")
 
 
 def null_sentinel(c: Column | str, value) -> Column:

@@ -12,22 +12,31 @@ from pyspark.sql import functions as F
 from encore.operators.ranking import add_exact_position
 from encore.operators.stats import unpivot_columns
 
+# Values of one column that may be sent to every task.
+BROADCAST_BYTES = 32 << 20
 
-def first_seen_dictionary(df: DataFrame, cols: list[str], order_col: str) -> DataFrame:
-    """Codes 1, 2, ... per column in order of each value's first ``order_col``; no row for null.
 
-    All columns go through one unpivot and one aggregation; positions come from
-    the bucketed exact rank, so a column with millions of distinct values is
-    never ranked in one task.
-    """
+def first_places(df: DataFrame, cols: list[str], order_col: str) -> DataFrame:
+    """(column_name, value, first): the smallest ``order_col`` each non-null value occurs at."""
     long = unpivot_columns(df, cols, ids=[order_col]).where(F.col("value").isNotNull())
-    # Checkpointed: the exact rank passes over the vocabulary several times,
-    # which should not mean several scans of the rows behind it.
-    first = long.groupBy("column_name", "value").agg(F.min(order_col).alias("_first")).checkpoint()
-    ranked = add_exact_position(first, "_first", by=["column_name"], out="_pos", tiebreak=["value"])
+    return long.groupBy("column_name", "value").agg(F.min(order_col).alias("first"))
+
+
+def number_values(places: DataFrame) -> DataFrame:
+    """Dictionary with codes 1, 2, ... per column in order of ``first``, ties by value.
+
+    The exact position is taken over sorted ranges, so a column with millions of
+    distinct values is never ranked in one task.
+    """
+    ranked = add_exact_position(places, "first", by=["column_name"], out="_pos", tiebreak=["value"])
     return ranked.select("column_name", (F.col("_pos") + 1).cast("int").alias("code"), "value")
 
 
+def first_seen_dictionary(df: DataFrame, cols: list[str], order_col: str) -> DataFrame:
+    """Codes 1, 2, ... per column in order of each value's first ``order_col``; no row for null."""
+    return number_values(first_places(df, cols, order_col))
+
+
 def sorted_dictionary(df: DataFrame, cols: list[str], start: int = 0) -> DataFrame:
     """Codes from ``start`` per column in code-point order of the distinct non-null values.
 
@@ -40,17 +49,27 @@ def sorted_dictionary(df: DataFrame, cols: list[str], start: int = 0) -> DataFra
                        "value")
 
 
-def apply_dictionary(df: DataFrame, dictionary: DataFrame, col: str, out: str,
+def apply_dictionary(df: DataFrame, dictionary: DataFrame, codes: dict[str, str],
                      null_code: int | None = 0) -> DataFrame:
-    """Replace ``col`` by its code in ``dictionary``: a value absent from the dictionary
-    gets null, a null value gets ``null_code``."""
-    d = dictionary.where(F.col("column_name") == col) \
-                  .select(F.col("value").alias("_value"), F.col("code").alias("_code"))
-    joined = df.join(d, on=df[col].cast("string") == d["_value"], how="left")
-    code = F.col("_code")
-    if null_code is not None:
-        code = F.when(F.col(col).isNull(), F.lit(null_code)).otherwise(code)
-    return joined.withColumn(out, code.cast("int")).drop("_value", "_code")
+    """Add the code of each column of ``codes`` (column to new column): a value absent from
+    the dictionary gets null, a null value gets ``null_code``.
+
+    ``dictionary`` should be written or checkpointed, as it is read once per column.  Its size is
+    measured first: columns with little text are broadcast, so the rows stay where they are; the
+    others join by shuffle.
+    """
+    size = dictionary.groupBy("column_name").agg(F.sum(F.octet_length("value") + 48).alias("bytes"))
+    sizes = {r["column_name"]: r["bytes"] for r in size.where(F.col("column_name").isin(list(codes))).collect()}
+    for col, out in codes.items():
+        d = dictionary.where(F.col("column_name") == col).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        if sizes.get(col, 0) <= BROADCAST_BYTES:
+            d = F.broadcast(d)
+        code = F.col("_code")
+        if null_code is not None:
+            code = F.when(F.col(col).isNull(), F.lit(null_code)).otherwise(code)
+        df = df.join(d, on=F.col(col).cast("string") == F.col("_value"), how="left") \
+               .withColumn(out, code.cast("int")).drop("_value", "_code")
+    return df
 
 
 def decode(df: DataFrame, dictionary: DataFrame, code_col: str, column_name: str, out: str) -> DataFrame:

@@ -1,66 +1,51 @@
-"""Exact positions over a whole table without funnelling it through one task.
+"""Exact positions and running totals over a whole table without funnelling it through one task.
 
-A window with an ordering but no partition moves every row to one task.  For
-exact positions over a large table we instead cut the ordering key into
-equal-depth buckets (bounds from an approximate quantile pass), count rows per
-bucket, turn the small count table into running offsets, and add each row's
-offset to its row number within its bucket.  Each bucket holds about
-``rows_per_bucket`` rows, so no task sees more than that many.
+A window with an ordering but no partition moves every row to one task.  Here the table is sorted
+over all tasks instead: each task holds one range of the order, counts its rows, and the counts of
+the ranges before it give the offset of its own.  There are as many ranges as the sort has tasks,
+however many rows there are.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# monotonically_increasing_id() keeps the row's place within its task in this many low bits.
+_PLACE_BITS = 33
+
 
+def _sorted_ranges(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` in ``order``, with the number of each row's sorted range and its place in there.
 
-def _bucket_count(n_rows: int, rows_per_bucket: int) -> int:
-    return max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
+    Checkpointed, because sorting again could cut the ranges elsewhere.
+    """
+    placed = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    return placed.withColumn("_range", F.shiftright("_at", _PLACE_BITS)) \
+                 .withColumn("_at", F.col("_at").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)))
 
 
 def add_exact_position(df: DataFrame, order_col: str, by: list[str] | None = None,
-                       out: str = "position", tiebreak: list[str] | None = None,
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                       n_rows: int | None = None) -> DataFrame:
+                       out: str = "position", tiebreak: list[str] | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its ``by`` group,
-    ordered by the numeric ``order_col`` and then ``tiebreak``.
+    ordered by ``order_col`` and then ``tiebreak``.
 
     Rows equal in every ordering column get distinct but arbitrary positions.
-    The offset table holds one row per group and bucket, a size fixed here by
-    the bucket count, so it is broadcast.
+    ``by`` is meant for few groups (labels, column names): the offset table has
+    at most one row per group and one per range, and is broadcast.
     """
     by = list(by or [])
-    tiebreak = list(tiebreak or [])
-    if n_rows is None:
-        n_rows = df.count()
-    buckets = _bucket_count(n_rows, rows_per_bucket)
-    if buckets == 1:
-        bucketed = df.withColumn("_bucket", F.lit(0.0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))
-        splits = sorted({float(b) for b in bounds if b is not None})
-        splits = [-math.inf] + splits + [math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket",
-                              handleInvalid="keep").transform(df)
-    keys = by + ["_bucket"]
-    counts = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(*by).orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_n")
-    order = [F.col(order_col)] + [F.col(c) for c in tiebreak]
-    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    ranked = bucketed.withColumn("_local", local)
-    joined = ranked.join(F.broadcast(offsets), on=keys, how="inner")
-    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")) \
-                 .select(*df.columns, out)
+    placed = _sorted_ranges(df, [*by, order_col, *(tiebreak or [])])
+    # A group's rows stand side by side, so within a range only its first place matters.
+    parts = placed.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(F.col("_range").alias("_r"), *[F.col(c).alias(f"_by_{c}") for c in by],
+                           (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"))
+    same = F.col("_range") == F.col("_r")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    return placed.join(F.broadcast(offsets), on=same) \
+                 .select(*df.columns, (F.col("_offset") + F.col("_at")).cast("long").alias(out))
 
 
 def hash_key(seed: int, *cols: str | Column) -> Column:
@@ -68,30 +53,18 @@ def hash_key(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def add_prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], prefix: str = "before_",
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def add_prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], prefix: str = "before_") -> DataFrame:
     """Add ``before_<c>``: the sum of ``c`` over rows with a strictly smaller ``order_col``.
 
-    ``df`` must hold one row per distinct ``order_col`` value.  Like
-    :func:`add_exact_position`, the running totals are built from per-bucket
-    totals plus a window inside each bucket, so no task holds the whole table.
+    ``df`` must hold one row per distinct ``order_col`` value.
     """
-    n_rows = df.count()
-    buckets = _bucket_count(n_rows, rows_per_bucket)
-    if buckets == 1:
-        bucketed = df.withColumn("_bucket", F.lit(0.0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))
-        splits = [-math.inf] + sorted({float(b) for b in bounds if b is not None}) + [math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket",
-                              handleInvalid="keep").transform(df)
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0))
-                                         .alias(f"_o_{c}") for c in sum_cols])
-    inside = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = bucketed.join(F.broadcast(offsets), on="_bucket")
+    placed = _sorted_ranges(df, [order_col])
+    totals = placed.groupBy("_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0))
+                                        .alias(f"_o_{c}") for c in sum_cols])
+    inside = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    out = placed.join(F.broadcast(offsets), on="_range")
     for c in sum_cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0)))
-    return out.drop("_bucket", *[f"_o_{c}" for c in sum_cols])
+    return out.select(*df.columns, *[f"{prefix}{c}" for c in sum_cols])

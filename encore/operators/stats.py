@@ -30,12 +30,6 @@ def label_rate_by(df: DataFrame, keys: list[str | Column], label: str = "target"
     return out.drop("_pos")
 
 
-def value_counts(df: DataFrame, col: str, name: str = "count", keep_null: bool = False) -> DataFrame:
-    """Frequency of each value of ``col`` (non-null values unless ``keep_null``)."""
-    src = df if keep_null else df.where(F.col(col).isNotNull())
-    return src.groupBy(col).agg(F.count(F.lit(1)).alias(name))
-
-
 def unpivot_columns(df: DataFrame, cols: list[str], name_col: str = "column_name",
                     value_col: str = "value", ids: list[str] | None = None) -> DataFrame:
     """Long form of several columns (cast to string): one row per input row and column."""
@@ -54,13 +48,6 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def attach_group_counts(df: DataFrame, key: str | list[str], name: str) -> DataFrame:
-    """Add the number of rows sharing the (non-null) ``key`` to every row: aggregate, then join back."""
-    keys = [key] if isinstance(key, str) else list(key)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return df.join(counts, on=keys, how="left")
-
-
 def _value_key(column_name: str, value) -> Column:
     """Map key for one column's value; null gets its own key that no text can collide with."""
     v = value if isinstance(value, Column) else F.col(value)
@@ -69,7 +56,8 @@ def _value_key(column_name: str, value) -> Column:
 
 
 def conditional_shares(df: DataFrame, key: str, values: list[str], prefix: str = "p",
-                       sep: str = "_", wide_values: list[str] = ()) -> DataFrame:
+                       sep: str = "_", wide_values: list[str] = (),
+                       counted: DataFrame | None = None) -> DataFrame:
     """For each row and each column v in ``values``: the share of rows with this row's
     ``key`` that also have this row's value of v, named ``p_<v>_<key>``.
 
@@ -80,12 +68,16 @@ def conditional_shares(df: DataFrame, key: str, values: list[str], prefix: str =
     hold thousands of values per key (artists of a heavy listener), where a map
     lookup per row would cost as much as the map is long; they are joined back
     on (key, value) instead, which also spreads a hot key over its values.
+
+    Rows are counted in ``counted``, by default ``df`` itself.  When ``df`` already carries joins of
+    its own, naming the written table behind it keeps those joins out of every count.
     """
+    source = df if counted is None else counted
     narrow = [v for v in values if v not in wide_values]
-    totals = df.groupBy(key).agg(F.count(F.lit(1)).alias("_total"))
+    totals = source.groupBy(key).agg(F.count(F.lit(1)).alias("_total"))
     out = df
     if narrow:
-        long = df.select(key, F.explode(F.array(*[_value_key(v, v) for v in narrow])).alias("_vk"))
+        long = source.select(key, F.explode(F.array(*[_value_key(v, v) for v in narrow])).alias("_vk"))
         pairs = long.groupBy(key, "_vk").agg(F.count(F.lit(1)).alias("_n"))
         profiles = pairs.groupBy(key).agg(
             F.map_from_entries(F.collect_list(F.struct("_vk", "_n"))).alias("_profile"))
@@ -96,7 +88,7 @@ def conditional_shares(df: DataFrame, key: str, values: list[str], prefix: str =
         share = F.element_at(F.col("_profile"), _value_key(v, v)) / F.col("_total")
         out = out.withColumn(f"{prefix}{sep}{v}{sep}{key}", share.cast("double"))
     for v in wide_values:
-        pair = df.groupBy(key, v).agg(F.count(F.lit(1)).alias("_pair_n")) \
+        pair = source.groupBy(key, v).agg(F.count(F.lit(1)).alias("_pair_n")) \
                  .select(F.col(key).alias("_k"), F.col(v).alias("_v"), "_pair_n")
         out = out.join(pair, on=(out[key] == pair["_k"]) & out[v].eqNullSafe(pair["_v"]), how="left") \
                  .withColumn(f"{prefix}{sep}{v}{sep}{key}", (F.col("_pair_n") / F.col("_total")).cast("double")) \
@@ -114,14 +106,8 @@ def group_mode(df: DataFrame, key: str, col: str, out: str = "mode") -> DataFram
               .groupBy(key).agg(F.mode(F.col(col), True).alias(out)))
 
 
-def global_modes(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row with the whole-table mode of each column (nulls ignored, smallest tie)."""
-    return df.agg(*[F.mode(F.col(c), True).alias(c) for c in cols])
-
-
 def power_of_two_floor(c: Column) -> Column:
     """Largest power of two not above a positive integer."""
-    # The length of the binary digits is exact, unlike a floating-point log2.
     # The length of the binary digits is exact, unlike a floating-point log2,
     # and powers of two are exact doubles.
     return F.pow(F.lit(2), F.length(F.bin(c)) - 1).cast("long")

@@ -86,10 +86,8 @@ MEMBER_CODE_COLUMNS = ["city", "gender", "registered_via"]
 
 def build_member_features(members: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Codes by first appearance in file order, cleaned age, age band, registration year, log tenure."""
-    dictionary = first_seen_dictionary(members, MEMBER_CODE_COLUMNS, "member_row_id")
-    out = age_fill(members)
-    for c in MEMBER_CODE_COLUMNS:
-        out = apply_dictionary(out, dictionary, c, f"_{c}_code")
+    dictionary = written(first_seen_dictionary(members, MEMBER_CODE_COLUMNS, "member_row_id"), "member_codes")
+    out = apply_dictionary(age_fill(members), dictionary, {c: f"_{c}_code" for c in MEMBER_CODE_COLUMNS})
     return out.select(
         "msno",
         F.col("_city_code").alias("city"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.columns import age_band, genre_token, isrc_region, null_sentinel, rate
-from encore.operators.metrics import roc_auc
+from encore.operators.metrics import auc_of_counts
 from encore.operators.stats import (
     conditional_shares,
     label_rate_by,
@@ -20,7 +20,7 @@ from encore.operators.stats import (
     top_k,
     unpivot_columns,
 )
-from encore.sources.tables import read_table
+from encore.sources.tables import read_table, written
 
 CONTEXT_COLUMNS = ["source_system_tab", "source_screen_name", "source_type"]
 
@@ -162,10 +162,10 @@ def genre_share_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 def source_type_baseline_auc(plays: DataFrame) -> DataFrame:
     """AUC of scoring each play by the replay rate of its source type (null its own type)."""
-    rates = label_rate_by(plays, ["source_type"], rate_name="score").select("source_type", "score")
-    scored = plays.select("source_type", "target").join(
-        rates, on=plays["source_type"].eqNullSafe(rates["source_type"]), how="left")
-    pos, neg, auc = roc_auc(scored, "target", "score")
+    # The counts per type hold all that the AUC needs; the log is read once.
+    rates = label_rate_by(plays, ["source_type"], rate_name="score")
+    pos, neg, auc = auc_of_counts(rates.groupBy("score").agg(
+        F.sum("replays").alias("positives"), F.sum(F.col("plays") - F.col("replays")).alias("negatives")))
     spark = plays.sparkSession
     return spark.createDataFrame([(pos, neg, auc)], "positives bigint, negatives bigint, auc double")
 
@@ -252,11 +252,11 @@ def play_activity_counts(spark: SparkSession, root: str) -> DataFrame:
 def conditional_probabilities(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Per play: shares of its user's and its song's plays sharing its context value,
     and of its user's plays by its artist."""
-    joined = plays.select("row_id", "msno", "song_id", *CONTEXT_COLUMNS).join(
-        songs.select("song_id", "artist_name"), on="song_id", how="left")
+    joined = written(plays.select("row_id", "msno", "song_id", *CONTEXT_COLUMNS).join(
+        songs.select("song_id", "artist_name"), on="song_id", how="left"), "plays_with_artist")
     order = ["source_type", "source_screen_name", "source_system_tab"]
     by_user = conditional_shares(joined, "msno", order + ["artist_name"], wide_values=["artist_name"])
-    both = conditional_shares(by_user, "song_id", order)
+    both = conditional_shares(by_user, "song_id", order, counted=joined)
     return both.select("row_id", "msno", "song_id",
                        *[f"p_{v}_msno" for v in order], *[f"p_{v}_song_id" for v in order],
                        "p_artist_name_msno")

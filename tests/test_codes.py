@@ -26,13 +26,33 @@ def test_decode_reverses_encode(spark, small_root):
     assert mism == 0
 
 
-def test_dictionary_positions_split_across_buckets(spark, small_root):
-    # A tiny bucket size forces many buckets; codes must still be 1..k in first-seen order.
+def test_positions_over_many_sorted_ranges(spark, small_root):
+    # Ranges of a few rows each; positions must still run from 0 without gaps.
     from encore.operators.ranking import add_exact_position
     plays = spark.read.parquet(f"{small_root}/plays.parquet")
     first = plays.groupBy("song_id").agg(F.min("row_id").alias("first"))
-    ranked = add_exact_position(first, "first", out="pos", tiebreak=["song_id"], rows_per_bucket=7)
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ranked = add_exact_position(first, "first", out="pos", tiebreak=["song_id"])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
     got = [r["song_id"] for r in ranked.orderBy("pos").collect()]
     want = [r["song_id"] for r in first.orderBy("first", "song_id").collect()]
     assert got == want
     assert [r["pos"] for r in ranked.orderBy("pos").collect()] == list(range(len(want)))
+
+
+def test_positions_restart_in_each_group(spark):
+    from encore.operators.ranking import add_exact_position
+    rows = [(g, i) for g in ["a", None, "b"] for i in range(50)]
+    got = add_exact_position(spark.createDataFrame(rows, "g string, i int").repartition(7), "i", by=["g"])
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(g, i, i) for g, i in rows], key=str)
+
+
+def test_context_codes_leave_the_log_in_place(spark, small_root):
+    plan = codes.label_encode_contexts(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3 and "hashpartitioning" not in plan
