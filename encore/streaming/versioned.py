@@ -11,39 +11,42 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.session import path_exists
 
 
+COMMIT_SCHEMA = "batch_id long, data_path string"
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _commits(self) -> list:
+    def commits(self) -> DataFrame:
+        """(batch_id, data_path) of every committed batch."""
         path = f"{self.root}/commits"
         if not path_exists(self.spark, path):
-            return []
-        return self.spark.read.schema("batch_id long, data_path string") \
-            .option("recursiveFileLookup", "true").parquet(path).collect()
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
     def committed(self, batch_id: int) -> bool:
-        return any(r["batch_id"] == batch_id for r in self._commits())
+        return bool(self.commits().where(F.col("batch_id") == batch_id).take(1))
 
     def latest(self) -> DataFrame:
-        commits = self._commits()
-        if not commits:
+        newest = self.commits().agg(F.max_by("data_path", "batch_id")).first()[0]
+        if newest is None:
             return self.spark.createDataFrame([], self.schema)
-        newest = max(commits, key=lambda r: r["batch_id"])
-        return self.spark.read.schema(self.schema).parquet(newest["data_path"])
+        return self.spark.read.schema(self.schema).parquet(newest)
 
     def commit(self, batch_id: int, df: DataFrame) -> None:
         token = uuid.uuid4().hex[:8]
         data_path = f"{self.root}/data/v{batch_id:012d}-{token}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(data_path)
-        marker = self.spark.createDataFrame([(batch_id, data_path)], "batch_id long, data_path string")
+        marker = self.spark.createDataFrame([(batch_id, data_path)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/b{batch_id:012d}-{token}")
 
 
@@ -70,7 +73,7 @@ class AppendLog:
 
     def read(self) -> DataFrame:
         paths = {}
-        for r in self._versions._commits():
+        for r in self._versions.commits().toLocalIterator():
             paths.setdefault(r["batch_id"], r["data_path"])
         if not paths:
             return self.spark.createDataFrame([], self.schema)
