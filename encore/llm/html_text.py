@@ -4,12 +4,12 @@ Each element of a page is rated by its characters per tag, lowered where much of
 An element's density sum adds up the ratings of its children: the highest one marks the element that
 holds the running text itself.  From there the selection widens to every enclosing element that is
 still at least as dense as the whole body, which brings in headings and captions around the text.
-Menus, footers, forms, adverts and the like are left out by their tags and class names.
+Menus, footers, forms, adverts and the like are left out by their tags and names, but a name never
+removes a heading, an article or the bulk of the page.
 """
 
 from __future__ import annotations
 
-import re
 import sys
 from html.parser import HTMLParser
 from math import e, log
@@ -29,12 +29,16 @@ _BLOCKS = frozenset(
 _LEFT_OUT = frozenset(
     "aside button canvas datalist dialog footer form head iframe input math menu nav noscript object script select "
     "style svg template textarea title".split())
-# Words in an element's class, id or role that say the same.
+# Of these, what a reader never sees.
+_UNSEEN = frozenset("datalist head iframe noscript object script style template title".split())
+# Classes, ids and roles that say the same, if they are exactly this; "no-sidebar" is not "sidebar".
 _LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies disqus footer hidden masthead menu modal navbar navigation newsletter notice notices popup promo "
     "promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-_NAME_PARTS = re.compile(r"[a-z]+")
+# Elements that are kept whatever their name.
+_ARTICLES = frozenset(["article", "main"])
+_NAMELESS = _ARTICLES | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 # An open element on the left is closed by the start of one on the right.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
               "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
@@ -47,7 +51,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.left_out = ["html"], [0], [False]
+        self.tags, self.parents, self.left_out, self.named = ["html"], [0], [False], [False]
         self.open = [0]
         self.texts: list[tuple[int, int, str]] = []
         self.block = 0
@@ -64,13 +68,15 @@ class _Page(HTMLParser):
                 break
         parent = self.open[-1]
         out = self.left_out[parent] or tag in _LEFT_OUT or (
-            tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open))
-        if attrs and not out and tag not in ("html", "body", "article", "main"):
+            tag == "header" and not any(self.tags[i] in _ARTICLES for i in self.open))
+        named = False
+        if attrs and not out and tag not in _NAMELESS:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            out = bool(names) and not _LEFT_OUT_NAMES.isdisjoint(_NAME_PARTS.findall(names.lower()))
+            named = bool(names) and not _LEFT_OUT_NAMES.isdisjoint(names.lower().split())
         self.tags.append(tag)
         self.parents.append(parent)
         self.left_out.append(out)
+        self.named.append(named)
         if tag not in _VOID:
             self.open.append(len(self.tags) - 1)
         elif tag == "br":
@@ -88,8 +94,27 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.left_out[self.open[-1]]:
-            self.texts.append((self.open[-1], self.block, data))
+        self.texts.append((self.open[-1], self.block, data))
+
+    def close(self) -> None:
+        """Leave out the elements whose name says so, and drop the text of all that are left out.
+
+        An element that holds an article or most of the text to be seen stays.
+        """
+        super().close()
+        if any(self.named):
+            n, parents = len(self.tags), self.parents
+            chars, articles = [0] * n, [False] * n
+            for element, _, text in self.texts:
+                chars[element] += len(text.strip())
+            for i in range(n - 1, 0, -1):  # children come after their parents
+                if self.tags[i] not in _UNSEEN:
+                    chars[parents[i]] += chars[i]
+                articles[parents[i]] |= articles[i] or (self.tags[i] in _ARTICLES and not self.left_out[i])
+            for i in range(1, n):
+                self.left_out[i] |= self.left_out[parents[i]] or (
+                    self.named[i] and not articles[i] and 2 * chars[i] <= chars[0])
+        self.texts = [x for x in self.texts if not self.left_out[x[0]]]
 
 
 def _main_element(page: _Page) -> int:

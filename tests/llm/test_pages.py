@@ -29,6 +29,20 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    (page(f"<div class='content no-sidebar'><p>{PARAGRAPH}</p></div>"), PARAGRAPH),
+    (page(f"<div class='post has-comments'><p>{PARAGRAPH}</p></div>"), PARAGRAPH),
+    (page(f"<article><p>{PARAGRAPH}</p><section id='related-work'><p>Others</p></section></article>"), f"{PARAGRAPH}\n\nOthers"),
+    (page(f"<article><h2 id='social-effects'>Effects</h2><h2 class='social'>More</h2><p>{PARAGRAPH}</p></article>"),
+     f"Effects\n\nMore\n\n{PARAGRAPH}"),
+    (page(f"<div class='widget'><article><p>Short</p></article></div><div class='sidebar'>{PARAGRAPH[:20]}</div>"), "Short"),
+    (page(f"<div id='widget'><p>{PARAGRAPH}</p></div>"), PARAGRAPH),
+    (page(f"<article><p>{PARAGRAPH}</p><div class='big share'>Share</div><p role='note menu'>Go</p></article>"), PARAGRAPH),
+])
+def test_names_leave_out_only_what_they_name(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_pages_keep_every_row(spark):
     pages = spark.createDataFrame([(1, "u", page("<article><p>é🙂</article>"), "x"), (1, None, None, "x"), (None, "u", "", "x")],
                                   "page_id long, url string, html string, text string")
