@@ -4,6 +4,9 @@ Each element of a page is rated by its characters per tag, lowered where much of
 An element's density sum adds up the ratings of its children: the highest one marks the element that
 holds the running text itself.  From there the selection widens to every enclosing element that is
 still at least as dense as the whole body, which brings in headings and captions around the text.
+An article may be split over several containers, so what stands beside the selection is kept as well,
+unless most of its text is links.  Density does not decide there: it grows with length, and the short
+last part of an article would fall behind the long first one.
 Menus, footers, forms, adverts and the like are left out by their tags and names, but a name never
 removes a heading, an article or the bulk of the page.
 """
@@ -38,7 +41,8 @@ _LEFT_OUT_NAMES = frozenset(
     "promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 # Elements that are kept whatever their name.
 _ARTICLES = frozenset(["article", "main"])
-_NAMELESS = _ARTICLES | frozenset("html body h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMELESS = _ARTICLES | _HEADINGS | {"html", "body"}
 # An open element on the left is closed by the start of one on the right.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
               "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
@@ -154,20 +158,45 @@ def _main_element(page: _Page) -> int:
     return body if page.tags[best] not in ("article", "div", "main", "section", "td") else best
 
 
+def _main_texts(page: _Page) -> list[tuple[int, str]]:
+    """Main text in page order, as (block, text)."""
+    root, parents = _main_element(page), page.parents
+    around, up = set(), root
+    while up:
+        up = parents[up]
+        around.add(up)
+    # Each text belongs to the root, to a block beside it, or to a line that stands loose around them.
+    part: list[int | None] = [None] * len(page.tags)
+    linked = [False] * len(page.tags)
+    for i, tag in enumerate(page.tags):
+        linked[i] = tag == "a" or linked[parents[i]]
+        if i == root:
+            part[i] = i
+        elif i not in around:
+            part[i] = i if part[parents[i]] is None and tag in _BLOCKS else part[parents[i]]
+    keys = [~block if part[element] is None else part[element] for element, block, _ in page.texts]
+    excess: dict[int, int] = {}  # characters in links less those outside
+    for key, (element, _, text) in zip(keys, page.texts):
+        if size := len(text.strip()):
+            excess[key] = excess.get(key, 0) + (size if linked[element] else -size)
+    kept, follows = {root}, True
+    for key in reversed(excess):
+        # A heading goes with what it stands above.
+        if key < 0 or page.tags[key] not in _HEADINGS:
+            follows = key == root or excess[key] <= 0
+        if follows:
+            kept.add(key)
+    return [(block, text) for key, (_, block, text) in zip(keys, page.texts) if key in kept]
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the page's main text, each with single spaces, joined by blank lines."""
     page = _Page()
     page.feed(html or "")
     page.close()
-    root = _main_element(page)
-    inside = [False] * len(page.tags)
-    inside[root] = True
-    for i in range(root + 1, len(inside)):
-        inside[i] = inside[page.parents[i]]
     blocks: dict[int, list[str]] = {}
-    for element, block, text in page.texts:
-        if inside[element]:
-            blocks.setdefault(block, []).append(text)
+    for block, text in _main_texts(page):
+        blocks.setdefault(block, []).append(text)
     joined = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n\n".join(text for text in joined if text)
 

@@ -43,6 +43,21 @@ def test_names_leave_out_only_what_they_name(html, text):
     assert html_text.main_text(html) == text
 
 
+LINKS = "<ul><li><a href='/1'>Another page</a><li><a href='/2'>And another one</a></ul>"
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<body><h1>T</h1><div>{f'<p>{PARAGRAPH}' * 10}</div><div>{'<p>Short one.' * 5}</div></body>",
+     ["T", *[PARAGRAPH] * 10, *["Short one."] * 5]),
+    (page(f"<h1><a href='/t'>T</a></h1><div>{f'<p>{PARAGRAPH}' * 3}</div>By <a href='/me'>me</a>, today<h2>Next</h2><section>So</section>"),
+     ["T", *[PARAGRAPH] * 3, "By me, today", "Next", "So"]),
+    (page(f"<div>{LINKS}</div><div>{f'<p>{PARAGRAPH}' * 3}</div><h3>More</h3>", f"{LINKS}<a href='/3'>Back</a> | <a href='/4'>Up</a>"),
+     [PARAGRAPH] * 3),
+])
+def test_an_article_in_several_containers_is_whole(html, text):
+    assert html_text.main_text(html).split("\n\n") == text
+
+
 def test_pages_keep_every_row(spark):
     pages = spark.createDataFrame([(1, "u", page("<article><p>é🙂</article>"), "x"), (1, None, None, "x"), (None, "u", "", "x")],
                                   "page_id long, url string, html string, text string")
