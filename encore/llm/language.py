@@ -83,17 +83,29 @@ def _count(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[
                                           pa.array(counts[i][used])], ["language", "bucket", "n"])
 
 
+def _rows_each(sizes: list[int], max_rows: int) -> int:
+    """Most rows per language such that all take ``max_rows`` together; what small ones leave goes to the others."""
+    each = 0
+    for i, size in enumerate(sorted(sizes)):
+        each = max_rows // (len(sizes) - i)
+        if size > each:
+            break
+        max_rows -= size
+    return max(each, 1)
+
+
 def train_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Trigram model from ``labelled`` (doc_id, text, language).
 
-    At most about ``max_rows`` rows are used, chosen by a hash of doc_id.  Rows without a text or a
-    language are left out.  The driver receives one number per language and trigram bucket.
+    At most about ``max_rows`` rows are used, dealt evenly over the languages and chosen by a hash; a
+    language with few rows gives all of them.  Rows without a text or a language are left out.  The driver receives one number per language and trigram bucket.
     """
     labelled = labelled.select("doc_id", "text", "language").where("text is not null and language is not null")
     sizes = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
-    languages, total = sorted(sizes), sum(sizes.values())
-    if total > max_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < max_rows)
+    languages = sorted(sizes)
+    if sum(sizes.values()) > max_rows:
+        size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("language")]
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < _rows_each([*sizes.values()], max_rows))
     rows = (labelled.select("text", "language").mapInArrow(lambda b: _count(b, languages), "language int, bucket int, n long")
             .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros((1 << _BUCKET_BITS, len(languages) + 1))

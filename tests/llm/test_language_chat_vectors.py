@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from encore.llm import chat_trees, language, vector_search
 
-# Syllables of two made-up languages.
-SYLLABLES = {"aa": "ba ko ri tu ze na".split(), "bb": "schu brö wick pfen gra ström".split()}
+# Syllables of made-up languages.
+SYLLABLES = {"aa": "ba ko ri tu ze na".split(), "bb": "schu brö wick pfen gra ström".split(),
+             "cc": "llw yff dda gwy".split(), "dd": "xoq iqu pax uxt".split()}
 
 
 def speak(rng, name, n):
@@ -34,6 +35,16 @@ def test_languages(spark):
     assert language.identify_languages(odd.where("false"), model).count() == 0
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    rng = random.Random(6)
+    names = ["aa"] * 600 + ["bb"] * 300 + ["cc"] * 3 + ["dd"] * 2
+    known = spark.createDataFrame([(i, speak(rng, n, 60), n) for i, n in enumerate(names)], "doc_id long, text string, language string")
+    model = language.train_model(known, max_rows=60)
+    found = language.identify_languages(known, model).collect()
+    assert all(r.accepted and r.language == names[r.doc_id] for r in found)
+    assert [language._rows_each(sizes, 60) for sizes in ([600, 300, 3, 2], [100], [20, 20, 90], [9] * 100)] == [27, 60, 20, 1]
+
+
 def test_declaration_and_host_decide_where_the_text_cannot(spark):
     rng = random.Random(4)
     rows = [(i, speak(rng, "aa" if i % 2 else "bb", 20), "aa" if i % 2 else "bb") for i in range(200)]
