@@ -163,11 +163,22 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int
     """Rows of ``docs`` without the near duplicates: of each group the row with the smallest doc_id stays.
 
     A row without a doc_id stays only in a group where no row has one.  Among rows that share the
-    smallest doc_id the one with the smallest text hash stays, with any exact repeats of it.
+    smallest doc_id the one with the smallest text hash stays, and of its exact repeats any one.
     """
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
-    kept = near_duplicate_groups(docs, shingle, radius).groupBy("group_key").agg(first)
-    kept = stage_table(kept.select(F.col("first.doc_id").alias("_doc"), F.col("first.text_key").alias("_key")), "kept-documents")
-    kept = broadcast_if_small(kept, 64)
-    return docs.join(
-        kept, docs["doc_id"].eqNullSafe(kept["_doc"]) & (text_key(docs["text"]) == kept["_key"]), "left_semi")
+    # Repeats are counted before the smallest row is taken, as only they need their texts dealt out by key.
+    rows = near_duplicate_groups(docs, shingle, radius).groupBy("group_key", "doc_id", "text_key").count()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "count")).alias("first")
+    kept = stage_table(rows.groupBy("group_key").agg(first).select(
+        F.col("first.doc_id").alias("_doc"), F.col("first.text_key").alias("_key"), F.col("first.count").alias("_rows")),
+        "kept-documents")
+    keyed = docs.withColumn("_text_key", text_key(F.col("text")))
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        chosen = broadcast_if_small(chosen, 64)
+        return keyed.join(chosen, keyed["doc_id"].eqNullSafe(chosen["_doc"]) & (keyed["_text_key"] == chosen["_key"]), "left_semi")
+
+    repeated = kept.where("_rows > 1")
+    if not repeated.take(1):
+        return rows_of(kept).drop("_text_key")
+    once = rows_of(repeated).dropDuplicates(["doc_id", "_text_key"])
+    return rows_of(kept.where("_rows = 1")).unionByName(once).drop("_text_key")

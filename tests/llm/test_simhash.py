@@ -68,3 +68,12 @@ def test_groups_and_kept_rows(spark, docs, no_docs):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in rows}
     assert s.near_duplicate_groups(no_docs).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark, docs):
+    copies = [(None, "no id and many copies of it", None, 1, "z")] * 3 + [(900, "an id and many copies of it", "s", i, "z") for i in range(3)]
+    docs = docs.unionByName(spark.createDataFrame(copies, docs.schema))
+    n_groups = s.near_duplicate_groups(docs).select("group_key").distinct().count()
+    kept = s.keep_one_of_each(docs).collect()
+    assert len(kept) == n_groups
+    assert sorted(r.doc_id or 0 for r in kept if r.word == "z") == [0, 900]
