@@ -132,7 +132,7 @@ def phrase_matches(docs: DataFrame, index: PositionalIndex, items: DataFrame, wi
 def proximity_matches(index: PositionalIndex, items: DataFrame, k: int = 3, span: int = 20) -> DataFrame:
     """Documents in which the ``k`` rarest words of an item stand within ``span`` words, in any order.
 
-    Returns distinct (doc_id, item_id).  An item with fewer than ``k`` words needs all of them.
+    Returns distinct (doc_id, text_key, item_id).  An item with fewer than ``k`` words needs all of them.
     """
     rare = _item_terms(items, index).select(
         "item_key", "item_id", F.array_distinct(F.transform(_rarest(F.col("terms"), k), lambda t: t.term)).alias("wanted"))
@@ -145,7 +145,7 @@ def proximity_matches(index: PositionalIndex, items: DataFrame, k: int = 3, span
             .where(F.size("hits") >= F.col("n")))
     together = F.exists("hits", lambda a: F.size(F.array_distinct(F.transform(
         F.filter("hits", lambda b: (b.pos >= a.pos) & (b.pos < a.pos + span)), lambda b: b.term))) == F.col("n"))
-    return near.where(together).select("doc_id", "item_id").distinct()
+    return near.where(together).select("doc_id", "text_key", "item_id").distinct()
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -153,7 +153,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW
 
     Takes ``docs`` (doc_id, text) and ``items`` (item_id, text); other columns are ignored.  Returns
     one row per distinct (doc_id, text): doc_id, n_words, n_hit (words inside an occurring window),
-    n_items, items_sha256 (of the sorted item ids, joined by commas), contaminated and text_key.
+    n_items, items_sha256 (of the sorted item ids, joined by commas), contaminated, text_key and
+    n_near_items (items whose rarest words stand close together, in any order).
     Null and empty texts have no words.  A null item id counts as one item and is left out of the list.
     """
     index = build_index(docs, items)
@@ -168,11 +169,15 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW
     ids = F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string")))
     hits = phrase_matches(docs, index, items, window).select(
         F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), covered.n.alias("n_hit"), ids.alias("items"))
+    near = proximity_matches(index, items).groupBy(F.col("doc_id").alias("_near_doc"), F.col("text_key").alias("_near_key")).agg(
+        F.count("*").alias("n_near"))
     return (lengths.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")), "left")
+            .join(near, F.col("doc_id").eqNullSafe(F.col("_near_doc")) & (F.col("text_key") == F.col("_near_key")), "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.when(F.col("items").isNull(), 0).otherwise(F.size("items")).cast("long").alias("n_items"),
                     F.sha2(F.coalesce(F.array_join(F.array_sort("items"), ","), F.lit("")), 256).alias("items_sha256"),
-                    F.col("n_hit").isNotNull().alias("contaminated"), "text_key"))
+                    F.col("n_hit").isNotNull().alias("contaminated"), "text_key",
+                    F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near_items")))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

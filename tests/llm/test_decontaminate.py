@@ -57,6 +57,8 @@ def test_proximity(spark):
     items = spark.createDataFrame([(9, "green blue red")], "item_id long, text string")
     found = d.proximity_matches(d.build_index(docs, items), items, k=3, span=6).collect()
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 9)]
+    report = d.contamination_report(docs, items).collect()
+    assert {r.doc_id: (r.n_items, r.n_near_items) for r in report} == {1: (0, 1), 2: (0, 0), 3: (0, 0)}
 
 
 def test_empty_tables(spark, docs, no_docs):
