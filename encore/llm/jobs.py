@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import (
-    decontaminate, html_text, language, piece_codec, simhash, token_files, vector_search, web_archive,
+    decontaminate, html_text, importance, language, line_quality, piece_codec, simhash, token_files, vector_search,
+    web_archive,
 )
 from encore.llm.common import corpus_table
 
@@ -86,3 +87,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Nearest other vectors of every twentieth vector."""
     return vector_search.nearest(
         corpus_table(spark, root, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0, NEIGHBOURS)
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality figures of every document and whether it is worth keeping."""
+    return line_quality.clean_documents(corpus_table(spark, root, "documents")).drop("text")
+
+
+def drawn_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark's texts, among all others."""
+    return importance.resample(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
