@@ -104,15 +104,21 @@ def subtree_sums(nodes: DataFrame, ways: DataFrame, values: list[str]) -> DataFr
     as in :func:`_tree`.
     """
     piece, centroid = ["top", "top_depth"], ["c_conv", "c_depth"]
-    tops = nodes.where("depth = 0").select(F.col("conv_id").alias("top"), F.col("depth").alias("top_depth"))
-    state = stage_table(nodes.select("conv_id", "depth", "weight", *values).crossJoin(F.broadcast(tops)), "pieces")
+    root = nodes.where("depth = 0").select("conv_id").first()
+    if root is None:
+        return nodes.select("conv_id", "depth", *values)
+    state = nodes.select("conv_id", "depth", "weight", *values, F.lit(root[0]).cast("long").alias("top"),
+                         F.lit(0).cast("long").alias("top_depth"))
     ways = stage_table(ways.join(nodes.select("conv_id").distinct(), "conv_id", "left_semi").select(
         F.col("conv_id").alias("w_conv"), F.col("depth").alias("w_depth"), "node", "parent"), "ways")
     steps = []
     while not state.isEmpty():
         totals = state.where("conv_id = top and depth = top_depth").select(*piece, F.col("weight").alias("total"))
-        # Nodes with half the weight stand in one line, and the weight falls along it.
-        split = state.join(totals, piece).where("2 * weight >= total").groupBy(*piece).agg(
+        # Nodes with half the weight stand in one line, and the weight falls along it.  They are written before they
+        # are grouped: a join that stands on its own can deal the rows of a large piece to many tasks.
+        heavy = stage_table(state.join(totals, piece).where("2 * weight >= total").select(
+            "weight", "conv_id", "depth", *piece), "heavy-nodes")
+        split = heavy.groupBy(*piece).agg(
             F.min(F.struct("weight", "conv_id", "depth")).alias("c")).select(
             *piece, F.col("c.conv_id").alias("c_conv"), F.col("c.depth").alias("c_depth"), F.col("c.weight").alias("c_weight"))
         # A deeper node is below the centroid if its own way leads through it; others are above if the centroid's does.
@@ -128,8 +134,6 @@ def subtree_sums(nodes: DataFrame, ways: DataFrame, values: list[str]) -> DataFr
             "conv_id", "depth", F.when(F.col("above"), F.col("weight") - F.col("c_weight")).otherwise(F.col("weight")).alias("weight"),
             *values, F.coalesce("below", "top").alias("top"),
             F.when(F.col("below").isNotNull(), F.col("c_depth") + 1).otherwise(F.col("top_depth")).alias("top_depth"))
-    if not steps:
-        return nodes.select("conv_id", "depth", *values)
     steps = reduce(DataFrame.unionByName, steps)
     totals = steps.where("below is not null or conv_id = c_conv and depth = c_depth").groupBy(*centroid).agg(
         *[F.sum(v).alias(v) for v in values])
