@@ -8,6 +8,9 @@ however many rows there are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from pyspark.sql import functions as F
 _PLACE_BITS = 33
 
 
-def _sorted_ranges(df: DataFrame, order: list[str]) -> DataFrame:
-    """``df`` in ``order``, with the number of each row's sorted range and its place in there.
+def sorted_ranges(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` in ``order``, with the number of each row's sorted range (``_range``) and its place in there (``_at``).
 
     Checkpointed, because sorting again could cut the ranges elsewhere.
     """
@@ -35,7 +38,7 @@ def add_exact_position(df: DataFrame, order_col: str, by: list[str] | None = Non
     at most one row per group and one per range, and is broadcast.
     """
     by = list(by or [])
-    placed = _sorted_ranges(df, [*by, order_col, *(tiebreak or [])])
+    placed = sorted_ranges(df, [*by, order_col, *(tiebreak or [])])
     # A group's rows stand side by side, so within a range only its first place matters.
     parts = placed.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -58,7 +61,7 @@ def add_prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], prefix:
 
     ``df`` must hold one row per distinct ``order_col`` value.
     """
-    placed = _sorted_ranges(df, [order_col])
+    placed = sorted_ranges(df, [order_col])
     totals = placed.groupBy("_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0))
@@ -68,3 +71,25 @@ def add_prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str], prefix:
     for c in sum_cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0)))
     return out.select(*df.columns, *[f"{prefix}{c}" for c in sum_cols])
+
+
+def accumulate(ranges: DataFrame, by: list[str], columns: list[str], combine: Callable[[str], Column] = F.sum,
+               join: Callable[[Column, Column], Column] = add) -> DataFrame:
+    """Replace ``columns`` by what ``combine`` makes of them from the first row of the group ``by`` to this one.
+
+    ``ranges`` come from :func:`sorted_ranges`, sorted by ``by`` first.  A large group fills many ranges: each range is
+    combined on its own and starts from what the ranges before it came to, which ``join`` puts in front.
+    Null is a value of ``by`` like any other.
+    """
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*by, "_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = ranges.groupBy(*by, "_range").agg(*[combine(c).alias(c) for c in columns])
+    # Only a group that goes on from the range before has an earlier part: one row per range at most.
+    before = parts.select(F.col("_range").alias("_r"), *[F.col(c).alias(f"_by_{c}") for c in by],
+                          *[combine(c).over(earlier).alias(f"_before_{c}") for c in columns]) \
+        .where(F.col(f"_before_{columns[0]}").isNotNull())
+    same = F.col("_range") == F.col("_r")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    return ranges.join(F.broadcast(before), same, "left").withColumns({
+        c: join(combine(c).over(inside), F.coalesce(f"_before_{c}", F.lit(0))) for c in columns}).select(*ranges.columns)

@@ -55,6 +55,20 @@ def _value_key(column_name: str, value) -> Column:
                     F.coalesce(F.concat(F.lit("v:"), v.cast("string")), F.lit("null")))
 
 
+def value_profiles(rows: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """One row per ``key``: its number of rows (``_total``), and as a map (``_profile``) how many of them have each
+    value of the columns ``values``.  The map is as long as these columns' vocabularies at most."""
+    long = rows.select(key, F.explode(F.array(*[_value_key(v, v) for v in values])).alias("_vk"))
+    return long.groupBy(key, "_vk").agg(F.count(F.lit(1)).alias("_n")).groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("_vk", "_n"))).alias("_profile"),
+        F.expr(f"sum(_n) div {len(values)}").alias("_total"))
+
+
+def profile_share(value: str) -> Column:
+    """Share of the rows behind a joined profile that have this row's ``value``; null if there are none."""
+    return (F.try_element_at(F.col("_profile"), _value_key(value, value)) / F.col("_total")).cast("double")
+
+
 def conditional_shares(df: DataFrame, key: str, values: list[str], prefix: str = "p",
                        sep: str = "_", wide_values: list[str] = (),
                        counted: DataFrame | None = None) -> DataFrame:
@@ -74,19 +88,13 @@ def conditional_shares(df: DataFrame, key: str, values: list[str], prefix: str =
     """
     source = df if counted is None else counted
     narrow = [v for v in values if v not in wide_values]
-    totals = source.groupBy(key).agg(F.count(F.lit(1)).alias("_total"))
     out = df
     if narrow:
-        long = source.select(key, F.explode(F.array(*[_value_key(v, v) for v in narrow])).alias("_vk"))
-        pairs = long.groupBy(key, "_vk").agg(F.count(F.lit(1)).alias("_n"))
-        profiles = pairs.groupBy(key).agg(
-            F.map_from_entries(F.collect_list(F.struct("_vk", "_n"))).alias("_profile"))
-        out = out.join(profiles.join(totals, on=key), on=key, how="left")
+        out = out.join(value_profiles(source, key, narrow), on=key, how="left")
     else:
-        out = out.join(totals, on=key, how="left")
+        out = out.join(source.groupBy(key).agg(F.count(F.lit(1)).alias("_total")), on=key, how="left")
     for v in narrow:
-        share = F.element_at(F.col("_profile"), _value_key(v, v)) / F.col("_total")
-        out = out.withColumn(f"{prefix}{sep}{v}{sep}{key}", share.cast("double"))
+        out = out.withColumn(f"{prefix}{sep}{v}{sep}{key}", profile_share(v))
     for v in wide_values:
         pair = source.groupBy(key, v).agg(F.count(F.lit(1)).alias("_pair_n")) \
                  .select(F.col(key).alias("_k"), F.col(v).alias("_v"), "_pair_n")
