@@ -15,49 +15,29 @@ As a piece's weight halves each time, a conversation of a million turns takes tw
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from hashlib import sha256
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.common import stage_table
+from encore.operators.ranking import accumulate, sorted_ranges
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# monotonically_increasing_id() keeps a row's place within its task in this many low bits.
-_PLACE_BITS = 33
 # Conversation ids joined to one text before they are digested.
 _IDS_AT_ONCE_BITS = 12
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _accumulate(rows: DataFrame, columns: list[str], combine: Callable[[Column], Column],
-                add: Callable[[Column, Column], Column]) -> DataFrame:
-    """Replace ``columns`` by what ``combine`` makes of them from the conversation's first row to this one.
-
-    ``rows`` are sorted, with their place in ``_at``.  A conversation may fill many sorted ranges: each range is
-    combined on its own, and starts from what the ranges before it came to.
-    """
-    rows = rows.withColumn("_range", F.shiftright("_at", _PLACE_BITS))
-    earlier = Window.partitionBy("conv_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = rows.groupBy("conv_id", "_range").agg(*[combine(F.col(c)).alias(c) for c in columns]).select(
-        "conv_id", "_range", *[combine(F.col(c)).over(earlier).alias(f"_before_{c}") for c in columns])
-    before = before.where(F.col(f"_before_{columns[0]}").isNotNull())  # a row per range at most
-    inside = Window.partitionBy("conv_id", "_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (rows.join(F.broadcast(before), ["conv_id", "_range"], "left")
-            .withColumns({c: add(combine(F.col(c)).over(inside), F.coalesce(f"_before_{c}", F.lit(0))) for c in columns})
-            .drop("_range", *[f"_before_{c}" for c in columns]))
-
-
 def number_turns(turns: DataFrame, order: list[str]) -> DataFrame:
     """Add ``depth``, the place of every turn in its conversation, from 1; ``order`` starts with null."""
-    placed = stage_table(turns.where("conv_id is not null").orderBy("conv_id", *order)
-                         .withColumn("_at", F.monotonically_increasing_id()), "turns")
-    return _accumulate(placed.withColumn("depth", F.lit(1).cast("long")), ["depth"], F.sum, lambda a, b: a + b)
+    placed = sorted_ranges(turns.where("conv_id is not null"), ["conv_id", *order])
+    return accumulate(placed.withColumn("depth", F.lit(1).cast("long")), ["conv_id"], ["depth"])
 
 
 def _openings(turns: DataFrame) -> DataFrame:
@@ -68,7 +48,8 @@ def _openings(turns: DataFrame) -> DataFrame:
     placed = number_turns(digests, ["turn", "a", "b"])
     # A digest of the turn and its place differs for every place, so joined by "exclusive or" none cancel out.
     placed = placed.withColumns({c: F.xxhash64("depth", c) for c in "ab"})
-    return _accumulate(placed, ["a", "b"], F.bit_xor, lambda a, b: a.bitwiseXOR(b)).drop("_at")
+    return accumulate(placed, ["conv_id"], ["a", "b"], F.bit_xor, Column.bitwiseXOR).select(
+        "conv_id", "depth", "a", "b", "words")
 
 
 def _tree(turns: DataFrame, conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
