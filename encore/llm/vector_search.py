@@ -35,6 +35,8 @@ MAX_COPIES = 4
 TARGET_RECALL = 0.97
 _TEST_QUERIES = 500
 _GRAPH_DEGREE = 24
+# Lists a query asks the graph for at first.
+_FIRST_LISTS = 16
 # Vectors of a list, and queries for it, that one task compares at once.
 _GROUP_ROWS = 20_000
 # Vectors that walk the centroid graph together.
@@ -175,19 +177,33 @@ def _least_scores(queries: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray
     return np.concatenate([np.partition(p, len(sample) - k, axis=1)[:, len(sample) - k] for p in parts])
 
 
+def _lists_to_read(queries: np.ndarray, index: ListIndex, sizes: np.ndarray, enough: int) -> Iterator[tuple]:
+    """(query, list, whether it must be read in full) for every list that a query needs.
+
+    The graph is asked for a few lists first, and for twice as many while the farthest is still within the pruning
+    ratio or too few candidates are found.
+    """
+    points, left, n = np.column_stack([queries, np.zeros(len(queries))]), np.arange(len(queries)), _FIRST_LISTS
+    while len(left):
+        lists, distances = _closest(points[left], index, n)
+        before = np.cumsum(sizes[lists], axis=1) - sizes[lists]
+        # The closest lists that together hold enough candidates are always read, and read in full.
+        first, near = before < enough, distances <= distances[:, :1] * index.ratio
+        done = ~(first[:, -1] | near[:, -1]) if n < len(sizes) else np.ones(len(left), bool)
+        rows, places = np.nonzero((near | first) & done[:, None])
+        yield left[rows], lists[rows, places], first[rows, places]
+        left, n = left[~done], 2 * n
+
+
 def _route(batches: Iterator[pa.RecordBatch], index: ListIndex, sizes: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(i, _AT_ONCE) for i in range(0, batch.num_rows, _AT_ONCE)):
             queries = _matrix(part.column("vector"))
-            lists, distances = _closest(np.column_stack([queries, np.zeros(len(queries))]), index, len(sizes))
-            before = np.cumsum(sizes[lists], axis=1) - sizes[lists]
-            # The closest lists that together hold enough candidates are always read, and read in full.
-            first = before < MAX_COPIES * k
-            rows, places = np.nonzero((distances <= distances[:, :1] * index.ratio) | first)
+            rows, lists, first = map(np.concatenate, zip(*_lists_to_read(queries, index, sizes, MAX_COPIES * k)))
             own = part.take(pa.array(rows))
-            least = np.where(first[rows, places], -np.inf, _least_scores(queries, index.sample, 2 * k)[rows])
+            least = np.where(first, -np.inf, _least_scores(queries, index.sample, 2 * k)[rows])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lists[rows, places], pa.int32()), own.column("id"), own.column("vector"), pa.array(least)],
+                [pa.array(lists, pa.int32()), own.column("id"), own.column("vector"), pa.array(least)],
                 ["list", "id", "vector", "least"])
 
 
