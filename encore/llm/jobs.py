@@ -11,7 +11,7 @@ from encore.llm import (
     decontaminate, html_text, importance, language, line_quality, piece_codec, simhash, token_files, vector_search,
     web_archive,
 )
-from encore.llm.common import corpus_table
+from encore.llm.common import corpus_table, stage_table
 
 END_OF_TEXT = 2
 NEIGHBOURS = 20
@@ -78,9 +78,10 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Write the pages as web archives and list the records found in them."""
+    """Write the pages as web archives and their capture history as a table, and list the records found through it."""
     runs = web_archive.write_archives(corpus_table(spark, root, "pages"))
-    return web_archive.read_archives(web_archive.merge_index(runs)).drop("html", "url")
+    history = stage_table(web_archive.merge_index(runs), "capture-history")
+    return web_archive.read_archives(history).drop("html", "url")
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_SHARED_BYTES = 1000
 _GZIP = 31  # zlib's number for a gzip member with its own header
 _LEVEL = 4
+_LAST_SECOND = 253_402_300_799  # of the year 9999, the last that a record's date can hold
 _MERGED_ROWS = 10_000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = ("run int, url_key string, captured long, page_id long, file string, offset long, length long")
@@ -55,7 +56,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, captured: int,
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n").encode()
     block = http + payload if refers_to is None else http
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    date = datetime.fromtimestamp(captured, timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = datetime.fromtimestamp(min(max(captured, 0), _LAST_SECOND), timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
              f"WARC-Record-ID: <urn:x-page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}",
              f"WARC-Target-URI: {quote(url or '', safe=_PRINTABLE)}", f"WARC-Payload-Digest: sha1:{digest}",
@@ -105,7 +106,7 @@ def write_archives(pages: DataFrame, captured: Column | None = None, min_shared:
     """Write every page as a record of a WARC file.
 
     Takes ``pages`` (page_id, url, html); other columns are ignored.  ``captured`` gives the capture time
-    in seconds since 1970, by default the page_id.  Of records with equal payloads of at least
+    in seconds since 1970, by default the page_id; a record's date holds the years 1970 to 9999.  Of records with equal payloads of at least
     ``min_shared`` bytes the one with the largest page_id is a response and the others revisit it.  A null
     html is an empty payload.  Returns the captures of every file as a sorted run.
     """
@@ -223,6 +224,7 @@ def read_archives(index: DataFrame) -> DataFrame:
     record_type, refers_to (the page whose record has the payload of a revisit) and html, null for a
     revisit.  A response whose payload doesn't match its digest is an error.
     """
-    return index.repartition("file").sortWithinPartitions("file", "offset").mapInArrow(
+    files = max(1, index.select("file").distinct().count())  # the index is small beside what it points to
+    return index.repartition(files, "file").sortWithinPartitions("file", "offset").mapInArrow(
         _read_records, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
                        "refers_to long, html string")
