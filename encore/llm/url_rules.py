@@ -1,10 +1,11 @@
 """Allow and block rules for web addresses, matched by hashed expressions.
 
 A rule names a host, which stands for its subdomains too, and the start of a path.  Each address is
-expanded into the expressions that a rule could have for it: the last labels of its host with the
-beginnings of its path, in the lengths that occur among the rules.  Expressions and rules meet in an
-equi-join on a short prefix of their digests; the whole digest then confirms a match, and the longest
-matching rule decides.  Everything runs as built-in DataFrame functions.
+expanded into the expressions that a rule could have for it: first the last labels of its host, and where
+rules name such a host, these with the beginnings of its path, in the lengths that its rules have.  Expressions
+and rules meet in equi-joins on a short prefix of their digests; the whole digest then confirms a match, and
+the longest matching rule decides.  Everything runs as built-in DataFrame functions, in a plan that is the same
+for five rules and for a million.
 """
 
 from __future__ import annotations
@@ -37,21 +38,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     if none fits) and verdict, which is ``default`` where no rule fits.  Null addresses and those without
     ``://`` have an empty host and path.
     """
-    known = stage_table(rules.select(
-        F.concat(F.lower("host"), F.coalesce("path", F.lit(""))).alias("rule"), "verdict",
-        F.size(F.split("host", r"\.")).alias("labels"), F.char_length(F.coalesce("path", F.lit(""))).alias("path_chars"))
-        .where("rule is not null").withColumn("digest", F.sha2("rule", 256)), "url-rules")
-    # A handful of distinct lengths, however many rules there are: labels of a name and characters of a path.
-    shapes = known.select("labels", "path_chars").distinct().agg(
-        F.collect_list(F.struct("labels", "path_chars"))).first()[0]
+    known = stage_table(rules.where("host is not null").select(
+        F.lower("host").alias("name"), F.coalesce("path", F.lit("")).alias("start"), "verdict")
+        .withColumn("rule", F.concat("name", "start")).withColumn("digest", F.sha2("rule", 256)), "url-rules")
+    short = lambda column: F.substring(column, 1, DIGEST_PREFIX)
+    hosts = known.groupBy("name").agg(F.collect_set(F.char_length("start")).alias("lengths"))
+    hosts = stage_table(hosts.select(F.sha2("name", 256).alias("whole"), "lengths").withColumn("prefix", short("whole")), "rule-hosts")
+    most_labels = known.agg(F.max(F.size(F.split("name", r"\.")))).first()[0] or 1
     urls = stage_table(pages.select("url").distinct().select("url", host_of(F.col("url")).alias("host"),
                                                              path_of(F.col("url")).alias("path")), "urls")
-    fits = [F.when((F.size(F.split("host", r"\.")) >= n) & (F.char_length("path") >= chars),
-                   F.concat(F.substring_index("host", ".", -n), F.substring("path", 1, chars)))
-            for n, chars in shapes] or [F.lit(None).cast("string")]
-    digests = F.transform(F.array_compact(F.array(*fits)), lambda x: F.sha2(x, 256))
-    expanded = urls.select("url", F.explode(digests).alias("digest"))
-    short = lambda column: F.substring(column, 1, DIGEST_PREFIX)
+    names = F.expr(f"transform(sequence(1, least(size(split(host, '[.]')), {most_labels})), n -> substring_index(host, '.', -n))")
+    named = urls.select("url", "path", F.explode(names).alias("name")).withColumn("digest", F.sha2("name", 256)) \
+        .withColumn("prefix", short("digest")).join(broadcast_if_small(hosts, 4 * F.size("lengths") + 160), "prefix").where("digest = whole")
+    starts = F.transform(F.filter("lengths", lambda n: n <= F.char_length("path")),
+                         lambda n: F.sha2(F.concat("name", F.substring(F.col("path"), F.lit(1), n)), 256))
+    expanded = named.select("url", F.explode(starts).alias("digest"))
     listed = broadcast_if_small(known.select(
         short("digest").alias("prefix"), F.col("digest").alias("whole"), "rule", "verdict"), 2 * F.octet_length("rule") + 160)
     matched = (expanded.withColumn("prefix", short("digest")).join(listed, "prefix").where("digest = whole")
