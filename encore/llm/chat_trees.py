@@ -83,12 +83,22 @@ def formatted_text(segments: str = "segments") -> Column:
     return F.array_join(F.transform(segments, lambda s: s.text), "")
 
 
-def parsed_turns(text: Column) -> Column:
-    """(role, text) of every turn, read back from a formatted conversation."""
-    def turn(part: Column) -> Column:
+def loss_mask(segments: str = "segments") -> Column:
+    """The mask that goes with a formatted conversation: lengths of its stretches, and whether each counts for the loss."""
+    return F.transform(segments, lambda s: F.struct(F.char_length(s.text).alias("chars"), s.loss.alias("loss")))
+
+
+def parsed_turns(text: Column, mask: str = "mask") -> Column:
+    """(role, text, loss) of every turn, read back from a formatted conversation and its mask.
+
+    ``loss`` is the text if the mask covers exactly that, and otherwise empty.
+    """
+    def turn(part: Column, i: Column) -> Column:
         role = F.substring_index(part, "\n", 1)
         body = F.substring(part, F.char_length(role) + 2, F.char_length(part) - F.char_length(role) - 2 - len(END))
-        return F.struct(F.url_decode(role).alias("role"), unescape(body).alias("text"))
+        covered = F.get(mask, 3 * i + 1)  # a turn's stretches are its head, its text and its end
+        return F.struct(F.url_decode(role).alias("role"), unescape(body).alias("text"),
+                        F.when(covered.loss & (covered.chars == F.char_length(body)), unescape(body)).otherwise("").alias("loss"))
 
     parts = F.split(text, F.lit(r"<\|im_start\|>"))
     return F.transform(F.slice(parts, 2, F.size(parts)), turn)
@@ -101,16 +111,16 @@ def format_threads(conversations: DataFrame) -> DataFrame:
     one turn number are ordered by role and text.  Other columns are ignored, and a null text or role is
     empty.  Returns one row per conv_id: n_turns, turns_sha256 (of every role and text, each followed by
     a line break), loss_chars and loss_sha256 (of the unescaped text under the loss mask),
-    formatted_chars and formatted, the conversation itself.
+    formatted_chars, formatted, the conversation itself, and its mask.
     """
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
     messages = conversations.select(F.struct("conv_id").alias("tree"), "role", "text", place.alias("node")).withColumn(
         "parent", F.when(F.col("node") > 1, F.col("node") - 1)).withColumn("score", F.lit(0.0))
-    written = format_branches(branches(messages)).withColumn("formatted", formatted_text())
-    read = written.withColumn("read", parsed_turns(F.col("formatted"))).withColumn("trained", F.array_join(
-        F.transform(F.filter("segments", lambda s: s.loss), lambda s: unescape(s.text)), ""))
+    written = format_branches(branches(messages)).select("tree", formatted_text().alias("formatted"), loss_mask().alias("mask"))
+    read = written.withColumn("read", parsed_turns(F.col("formatted"))).withColumn(
+        "trained", F.array_join(F.transform("read", lambda t: t.loss), ""))
     said = F.array_join(F.transform("read", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     return read.select(
         "tree.conv_id", F.size("read").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"), "formatted")
+        F.char_length("formatted").cast("long").alias("formatted_chars"), "formatted", "mask")
