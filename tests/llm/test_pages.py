@@ -3,6 +3,7 @@
 import hashlib
 import heapq
 import random
+import time
 
 import pytest
 
@@ -43,6 +44,26 @@ def test_names_leave_out_only_what_they_name(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["cookie-banner", "comment-list", "site-footer", "comments", "post_comments"])
+def test_what_stands_beside_an_article_stays_out(name):
+    notice = f"<div class='{name}'><p>We thank everybody who wrote to us about the harbour, and reply to all.</p></div>"
+    assert html_text.main_text(page(f"<article><p>{PARAGRAPH}</p></article>", notice)) == PARAGRAPH
+    # However much of it there is.
+    assert html_text.main_text(page(f"<div class='story'><p>{PARAGRAPH}</p></div>", notice * 20)) == PARAGRAPH
+
+
+def test_a_sparse_container_beside_the_text_stays_out():
+    tags = "<div class='tags'>" + "<span>sea</span> <span>rain</span> " * 5 + "</div>"
+    assert html_text.main_text(page(f"<div class='story'>{f'<p>{PARAGRAPH}</p>' * 4}</div>", tags)) == "\n\n".join([PARAGRAPH] * 4)
+
+
+@pytest.mark.parametrize("html", ["<b>" * 100_000, "<b>" * 50_000 + "</i>" * 50_000, "<p><b>" * 50_000, "<header>" * 100_000])
+def test_unclosed_tags_take_linear_time(html):
+    began = time.process_time()
+    html_text.main_text(f"<p>{PARAGRAPH}</p>{html}")
+    assert time.process_time() - began < 3
+
+
 LINKS = "<ul><li><a href='/1'>Another page</a><li><a href='/2'>And another one</a></ul>"
 
 
@@ -78,6 +99,32 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.where("false"), table).count() == 0
 
 
+def test_many_rules_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    name = lambda: ".".join(rng.choice("abc") for _ in range(rng.randint(1, 4)))
+    start = lambda n: "/" + "".join(rng.choice("xy/") for _ in range(rng.randint(0, n)))
+    rules = {(name(), start(5)): rng.choice(["allow", "block"]) for _ in range(400)}
+    urls = [f"http://{name()}{start(8)}?{i}" for i in range(600)]
+
+    def plain(url):
+        host, _, path = url.split("?")[0].removeprefix("http://").partition("/")
+        fits = [(len(h + p), v == "block", v, h + p) for (h, p), v in rules.items()
+                if ("." + host).endswith("." + h) and ("/" + path).startswith(p)]
+        return max(fits)[:1:-1] if fits else (None, "allow")
+
+    table = spark.createDataFrame([(*k, v) for k, v in rules.items()], "host string, path string, verdict string")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, table).collect()}
+    assert got == {i: plain(url) for i, url in enumerate(urls)}
+
+
+def test_archives_take_any_page_id(spark):
+    ids = [10 ** 12, -10 ** 12, None, 253_402_300_800]
+    pages = spark.createDataFrame([(i, "http://a.example", "x") for i in ids], "page_id long, url string, html string")
+    back = web_archive.read_archives(web_archive.merge_index(web_archive.write_archives(pages)))
+    assert {r.page_id for r in back.collect()} == set(ids)
+
+
 def test_loser_tree_merges_like_a_sort():
     rng = random.Random(2)
     for n in (0, 1, 2, 3, 7, 16):
