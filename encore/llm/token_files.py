@@ -21,6 +21,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from operator import is_
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +44,7 @@ _COUNTS = "<QQQQ"  # ids, documents, documents without an id, where the offsets
 # Characters tokenized, and ids read back, at once.
 BATCH_CHARS = 4_000_000
 BATCH_IDS = 4_000_000
+# Words remembered by a process, in two halves: the older half goes when the newer one is full.
 REMEMBERED_WORDS = 1_200_000
 WORDS_AT_ONCE = 10_000
 # A space with a non-space on either side always starts a new word of a byte-level tokenizer.
@@ -152,6 +154,7 @@ class WordCachingTokenizer:
         self.added = [token["content"] for token in kind.get("added_tokens") or []]
         # Ids of words by what stands before them: a space, or nothing (also after a line break).
         self.known: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
+        self.older: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
         self.marks = {mark: self._whole([mark])[0] for mark in "\n.,;:!?"}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -172,12 +175,20 @@ class WordCachingTokenizer:
             ends = [*cuts, len(raw) // 4]
             self.known[before].update(zip(some, (raw[4 * a:4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], ends))))
 
+    def _recall(self, words: set[str], before: str) -> set[str]:
+        """Take over what the older half knows of ``words``; the rest is new."""
+        known, older = self.known[before], self.older[before]
+        words = words.difference(known)
+        found = {word: older[word] for word in words if word in older}
+        known.update(found)
+        return words.difference(found)
+
     def _learn(self, words: set[str], before: str) -> None:
         """Remember the ids of ``words``, most of which are made of parts known already.
 
         A line break between two words, and a mark that ends a word of letters, are tokens of their own.
         """
-        known = self.known[before]
+        known, words = self.known[before], self._recall(words, before)
         lines, spaced, marked, plain = {}, [], [], set()
         for word in words:
             if not word or _SPACE.search(word):
@@ -192,37 +203,49 @@ class WordCachingTokenizer:
             else:
                 plain.add(word)
         if lines:
-            self._learn({parts[0] for parts in lines.values()}.difference(known), before)
+            self._learn({parts[0] for parts in lines.values()}, before)
             starts = self.known[""]
-            self._learn({part for parts in lines.values() for part in parts[1:]}.difference(starts), "")
+            self._learn({part for parts in lines.values() for part in parts[1:]}, "")
             for word, parts in lines.items():
                 known[word] = self.marks["\n"].join([known[parts[0]], *(starts[part] for part in parts[1:])])
         plain.update(word[:-1] for word in marked)
-        self._ask([word for word in plain if word not in known], before)
+        self._ask(list(self._recall(plain, before)), before)
         for word in marked:
             known[word] = known[word[:-1]] + self.marks[word[-1]]
         if spaced:
             known.update(zip(spaced, self._whole([before + word for word in spaced])))
 
+    def _look_up(self, split: dict[int, list[str]]) -> tuple[dict[int, list], list[tuple[int, int]]]:
+        """Known ids of the words of every text, and where some are missing, as (text, place)."""
+        known, starts, gaps = self.known[" "], self.known[""], []
+        ids = {i: [starts.get(words[0]), *map(known.get, words[1:])] for i, words in split.items()}
+        for i, parts in ids.items():
+            k = -1
+            for _ in range(parts.count(None)):
+                k = parts.index(None, k + 1)
+                gaps.append((i, k))
+        return ids, gaps
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, the same as the library gives for it."""
         whole = [i for i, t in enumerate(texts) if not self.by_word or any(token in t for token in self.added)]
         found = dict(zip(whole, self._whole([texts[i] for i in whole]))) if whole else {}
-        if sum(map(len, self.known.values())) > REMEMBERED_WORDS:
-            for words in self.known.values():
-                words.clear()
+        if sum(map(len, self.known.values())) > REMEMBERED_WORDS // 2:
+            self.older, self.known = self.known, {" ": {}, "": {}}
         # Every word but a text's first has a space before it; the space is left out of the keys.
-        known, starts = self.known[" "], self.known[""]
         split = {i: t.split(" ") for i, t in enumerate(texts) if i not in found}
-        new = {w for words in split.values() for w in words[1:] if w not in known}
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in (*new, *(words[0] for words in split.values()))):
+        ids, gaps = self._look_up(split)
+        edges = ["", *{split[i][k] for i, k in gaps}, *(words[0] for words in split.values())]
+        if edges.count("") > 1 or not all(map(is_, edges, map(str.strip, edges))):  # strip() gives a word back if it fits
             # Somewhere a space stands beside other white space, where it need not start a word.
             split = {i: _BETWEEN_WORDS.split(texts[i]) for i in split}
-            new = {w for words in split.values() for w in words[1:] if w not in known}
-        self._learn(new, " ")
-        self._learn({words[0] for words in split.values()}.difference(starts), "")
-        for i, words in split.items():
-            found[i] = starts[words[0]] + b"".join(map(known.__getitem__, words[1:]))
+            ids, gaps = self._look_up(split)
+        known, starts = self.known[" "], self.known[""]
+        self._learn({split[i][k] for i, k in gaps if k}, " ")
+        self._learn({split[i][0] for i, k in gaps if not k}, "")
+        for i, k in gaps:
+            ids[i][k] = (known if k else starts)[split[i][k]]
+        found.update((i, b"".join(parts)) for i, parts in ids.items())
         return [np.frombuffer(found[i], np.uint32) for i in range(len(texts))]
 
 
