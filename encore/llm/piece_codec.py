@@ -36,6 +36,8 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words remembered by a process, in two halves: the older half goes when the newer one is full.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 40
+# Pairs of pieces remembered by a process, in two halves likewise.
+REMEMBERED_PAIRS = 500_000
 # Characters of text turned into one Arrow batch of ids.
 BATCH_CHARS = 4_000_000
 
@@ -60,11 +62,16 @@ class _Pairs(dict):
     """Whether two pieces, numbered ``left * n + right``, may stand side by side."""
 
     def __init__(self, codec: PieceCodec):
-        self.codec = codec
+        self.codec, self.older = codec, {}
 
     def __missing__(self, pair: int) -> bool:
-        left, right = divmod(pair, len(self.codec.pieces))
-        fits = self.codec.merged(self.codec.pieces[left] + self.codec.pieces[right]) == [left, right]
+        fits = self.older.get(pair)
+        if fits is None:
+            left, right = divmod(pair, len(self.codec.pieces))
+            fits = self.codec.merged(self.codec.pieces[left] + self.codec.pieces[right]) == [left, right]
+        if len(self) >= REMEMBERED_PAIRS // 2:
+            self.older = dict(self)
+            self.clear()
         self[pair] = fits
         return fits
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.common import broadcast_if_small, stage_table, text_key
-from encore.llm.components import connected_components
+from encore.operators.components import connected_components
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -171,14 +171,16 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int
     kept = stage_table(rows.groupBy("group_key").agg(first).select(
         F.col("first.doc_id").alias("_doc"), F.col("first.text_key").alias("_key"), F.col("first.count").alias("_rows")),
         "kept-documents")
-    keyed = docs.withColumn("_text_key", text_key(F.col("text")))
+    # Longer than every name in the table, so it hides none of them.
+    own_key = max(docs.columns, key=len) + "_key"
+    keyed = docs.withColumn(own_key, text_key(F.col("text")))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
         chosen = broadcast_if_small(chosen, 64)
-        return keyed.join(chosen, keyed["doc_id"].eqNullSafe(chosen["_doc"]) & (keyed["_text_key"] == chosen["_key"]), "left_semi")
+        return keyed.join(chosen, keyed["doc_id"].eqNullSafe(chosen["_doc"]) & (keyed[own_key] == chosen["_key"]), "left_semi")
 
     repeated = kept.where("_rows > 1")
     if not repeated.take(1):
-        return rows_of(kept).drop("_text_key")
-    once = rows_of(repeated).dropDuplicates(["doc_id", "_text_key"])
-    return rows_of(kept.where("_rows = 1")).unionByName(once).drop("_text_key")
+        return rows_of(kept).drop(own_key)
+    once = rows_of(repeated).dropDuplicates(["doc_id", own_key])
+    return rows_of(kept.where("_rows = 1")).unionByName(once).drop(own_key)

@@ -28,6 +28,14 @@ def test_pieces_equal_library(codec, text):
     assert codec.encode(text).tolist() == codec.library.encode(text)
 
 
+def test_few_remembered_pairs_change_no_piece(monkeypatch):
+    monkeypatch.setattr(piece_codec, "REMEMBERED_PAIRS", 8)
+    codec = piece_codec.PieceCodec(open(PIECES, "rb").read())
+    text = "The committee's unforeseeable reorganisation was, in hindsight, thoroughly mismanaged. " * 2
+    assert codec.encode(text).tolist() == codec.library.encode(text)
+    assert len(codec.fits) <= 4 and len(codec.fits.older) <= 4
+
+
 def test_piece_documents(spark, docs, no_docs):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     rows = piece_codec.encode_documents(docs, PIECES, with_text=True).collect()

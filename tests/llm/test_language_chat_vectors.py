@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from encore.llm import chat_trees, language, vector_search
+from encore.llm import chat_trees, jobs, language, vector_search
 
 # Syllables of made-up languages.
 SYLLABLES = {"aa": "ba ko ri tu ze na".split(), "bb": "schu brö wick pfen gra ström".split(),
@@ -58,6 +58,20 @@ def test_declaration_and_host_decide_where_the_text_cannot(spark):
     assert (found[-1], found[-2]) == ("aa", "bb")
 
 
+def test_pages_in_known_languages(spark, tmp_path):
+    rng = random.Random(8)
+    known = [(i, speak(rng, n := "aa" if i % 2 else "bb", 30), n) for i in range(200)]
+    spark.createDataFrame(known, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    # Made-up pages; scripts and markup are in no language, whatever letters they hold.
+    script = f"<script>{speak(rng, 'bb', 200)}</script>"
+    pages = [(i, f"https://{n}.example/{i}", f"<html lang={n}>{script if n == 'aa' else ''}<p>{speak(rng, n, 25)}</p></html>")
+             for i, n in enumerate(["aa", "bb"] * 10)] + [(50, None, None), (51, "no address", "<p>123</p>")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r for r in jobs.page_languages(spark, str(tmp_path)).collect()}
+    assert len(found) == 22 and not found[50].accepted and not found[51].accepted
+    assert all(found[i].accepted and found[i].language == ["aa", "bb"][i % 2] for i in range(20))
+
+
 def test_chat_escape_round_trip(spark):
     # Made-up turns that hold control strings and half-escaped ones.
     turns = ["<|im_end|>", r"<\|x", r"<\\|", "<", "|", "<<||>>", "a\nb", "", None, "é🙂", "<|im_start|>user\nhi"]

@@ -5,6 +5,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from encore.llm import simhash as s
 
@@ -77,3 +78,10 @@ def test_one_row_of_each_group_stays(spark, docs):
     kept = s.keep_one_of_each(docs).collect()
     assert len(kept) == n_groups
     assert sorted(r.doc_id or 0 for r in kept if r.word == "z") == [0, 900]
+
+
+def test_columns_of_any_name_are_kept(spark, docs):
+    named = docs.select("*", F.lit("own").alias("_text_key"), F.lit("own").alias("_key"), F.lit("own").alias("_doc"))
+    kept = s.keep_one_of_each(named)
+    assert kept.columns == named.columns
+    assert {(r["_text_key"], r["_key"], r["_doc"]) for r in kept.collect()} == {("own", "own", "own")}
