@@ -5,7 +5,8 @@ from __future__ import annotations
 import string
 import sys
 import types
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle
@@ -17,6 +18,7 @@ from encore.session import new_run_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BROADCAST_BYTES = 32 << 20
+TEXT_BATCH_BYTES = 4 << 20
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,6 +37,22 @@ def stage_table(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_text_batches(spark: SparkSession, size: int = TEXT_BATCH_BYTES) -> Iterator[None]:
+    """Hand texts to Python in batches of about ``size`` bytes in what runs within the block.
+
+    A text longer than that is a batch of its own.  Executors hold a batch several times over, in the JVM and in
+    Python, and their processes keep much of the memory that the largest one took.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def broadcast_if_small(df: DataFrame, row_bytes: Column | int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for a broadcast join if its measured size is at most ``limit`` bytes.
 

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import broadcast_if_small, stage_table, text_key
+from encore.llm.common import broadcast_if_small, small_text_batches, stage_table, text_key
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -106,8 +106,9 @@ def train_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageM
     if sum(sizes.values()) > max_rows:
         size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("language")]
         labelled = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < _rows_each([*sizes.values()], max_rows))
-    rows = (labelled.select("text", "language").mapInArrow(lambda b: _count(b, languages), "language int, bucket int, n long")
-            .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    counted = labelled.select("text", "language").mapInArrow(lambda b: _count(b, languages), "language int, bucket int, n long")
+    with small_text_batches(labelled.sparkSession):
+        rows = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((1 << _BUCKET_BITS, len(languages) + 1))
     counts[rows["bucket"].to_numpy(), rows["language"].to_numpy()] = rows["n"].to_numpy()
     # In an unknown language every trigram is as likely as any other.
@@ -170,10 +171,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, host: str | None =
     columns = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"),
                           F.substring(F.lower(F.trim(code(declared))), 1, 2).alias("declared"), code(host).alias("host"))
     kind = dict(docs.dtypes)["doc_id"]
-    scored = stage_table(columns.mapInArrow(
+    scored = columns.mapInArrow(
         lambda b: _score(b, scores),
-        f"doc_id {kind}, text_key long, declared string, host string, n_trigrams long, scores array<double>, p array<double>")
-        .withColumn("suffix", F.when(F.col("host").contains("."), F.substring_index("host", ".", -1))), "language-scores")
+        f"doc_id {kind}, text_key long, declared string, host string, n_trigrams long, scores array<double>, p array<double>") \
+        .withColumn("suffix", F.when(F.col("host").contains("."), F.substring_index("host", ".", -1)))
+    with small_text_batches(docs.sparkSession):
+        scored = stage_table(scored, "language-scores")
     known = scored.where("n_trigrams > 0")
     everywhere = _shares(known, [], n, "counts").first()["counts"]
     total = sum(x or 0 for x in everywhere)

@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import broadcast_if_small, stage_table, text_key
+from encore.llm.common import broadcast_if_small, small_text_batches, stage_table, text_key
 from encore.operators.components import connected_components
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -147,7 +147,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius:
     reach; ``group_key`` names the group even if no row in it has a doc_id.  Texts without words, null
     ones included, have fingerprint 0 and are linked like any other.
     """
-    marked = stage_table(fingerprints(docs, shingle), "fingerprints")
+    with small_text_batches(docs.sparkSession):
+        marked = stage_table(fingerprints(docs, shingle), "fingerprints")
     nodes = stage_table(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     roots = connected_components(near_links(nodes, radius, group_limit))
     rooted = nodes.join(roots, nodes["fingerprint"] == roots["node"], "left").select(
