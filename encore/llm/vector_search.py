@@ -5,6 +5,9 @@ border of several lists is in each of them.  A query finds its closest centroids
 neighbouring centroids that every task keeps in memory, and reads the lists whose distance is within a
 ratio of the closest one's.  The ratio is the smallest that reaches the wanted recall on the sample.
 
+A list that grows long gets centroids and lists of its own, fitted on a bounded sample of its vectors.  So
+the number of lists grows with the table, and their length does not.
+
 The measure is the inner product.  One more dimension makes all vectors equally long, and then the
 largest inner product and the shortest distance are the same.
 """
@@ -29,6 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SAMPLE_ROWS = 20_000
 MAX_LISTS = 2048
 LIST_ROWS = 250
+# A list with more vectors than this is divided again.
+LONG_LIST = 8 * LIST_ROWS
 # A vector is also in other lists whose centroid is at most this many times as far as its own.
 BORDER_RATIO = 1.06
 MAX_COPIES = 4
@@ -225,7 +230,70 @@ def _best_of_list(queries: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.Da
     return pd.concat(out)
 
 
-def nearest(table: DataFrame, is_query: Column, k: int, recall: float = TARGET_RECALL) -> DataFrame:
+def _own_index(fitted: pd.DataFrame, length: float) -> ListIndex:
+    row = fitted.iloc[0]
+    graph = np.asarray(row["graph"], np.int64).reshape(row["n"], -1)
+    return ListIndex(np.asarray(row["centroids"]).reshape(row["n"], -1), graph, length, row["ratio"], np.empty((0, 0)))
+
+
+def _divide_long_lists(members: DataFrame, routed: DataFrame, length: float, k: int, recall: float,
+                       long_list: int) -> tuple[DataFrame, DataFrame]:
+    """Give long lists centroids and lists of their own, and send their vectors and queries on to those.
+
+    Both tables get a column ``sub``, the list within the list; it is 0 where a list stays whole.
+    """
+    # One row per list of the first level, of which there are at most ``MAX_LISTS``.
+    long = stage_table(members.groupBy("list").agg(F.count("*").alias("rows")).where(F.col("rows") > long_list), "long-lists")
+    longest = long.agg(F.max("rows")).first()[0]
+    if longest is None:
+        return members.withColumn("sub", F.lit(0)), routed.withColumn("sub", F.lit(0))
+
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        index = fit_lists(np.stack(rows["vector"].to_numpy()), int(rows["rows"].iloc[0]), length, k, recall)
+        return pd.DataFrame({"list": [key[0]], "n": [len(index.centroids)], "centroids": [index.centroids.ravel()],
+                             "graph": [index.graph.ravel()], "ratio": [index.ratio]})
+
+    def place(rows: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return rows.assign(sub=0)[["list", "sub", "id", "vector"]]
+        at, subs = _own_lists(_lengthened(np.stack(rows["vector"].to_numpy()), length), _own_index(fitted, length))
+        return rows.iloc[at].assign(sub=subs)[["list", "sub", "id", "vector"]]
+
+    def route(rows: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        index, sizes = _own_index(fitted, length), np.zeros(fitted["n"].iloc[0], np.int64)
+        for one in fitted["sizes"].iloc[0]:
+            sizes[one["sub"]] = one["count"]
+        for part in (rows.iloc[i:i + _AT_ONCE] for i in range(0, len(rows), _AT_ONCE)):
+            found = _lists_to_read(np.stack(part["vector"].to_numpy()), index, sizes, MAX_COPIES * k)
+            at, subs, _ = map(np.concatenate, zip(*found))
+            out.append(part.iloc[at].assign(sub=subs))
+        columns = ["list", "sub", "id", "vector", "least"]
+        return pd.concat(out)[columns] if out else rows.assign(sub=0)[columns]
+
+    def with_index(rows: DataFrame, fitted: DataFrame, n: int):
+        # A long list, or one that many queries read, is worked on in parts, each with the list's centroids.
+        parts = n // _GROUP_ROWS + 1
+        own = rows.join(F.broadcast(long.select("list")), "list", "left_semi").withColumn(
+            "part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+        fitted = fitted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        return own.groupBy("list", "part").cogroup(fitted.groupBy("list", "part"))
+
+    sample = members.join(F.broadcast(long), "list").where(F.pmod(F.xxhash64("id"), F.col("rows")) < SAMPLE_ROWS)
+    fitted = stage_table(sample.groupBy("list").applyInPandas(
+        fit, "list int, n int, centroids array<double>, graph array<int>, ratio double"), "list-centroids")
+    placed = stage_table(with_index(members, fitted, longest).applyInPandas(
+        place, "list int, sub int, id long, vector array<double>"), "divided-lists")
+    sizes = placed.groupBy("list", "sub").count().groupBy("list").agg(F.collect_list(F.struct("sub", "count")).alias("sizes"))
+    busiest = routed.groupBy("list").count().agg(F.max("count")).first()[0] or 0
+    sent = stage_table(with_index(routed, fitted.join(sizes, "list"), busiest).applyInPandas(
+        route, "list int, sub int, id long, vector array<double>, least double"), "divided-queries")
+    whole = lambda df: df.join(F.broadcast(long.select("list")), "list", "left_anti").withColumn("sub", F.lit(0))
+    return whole(members).unionByName(placed), whole(routed).unionByName(sent)
+
+
+def nearest(table: DataFrame, is_query: Column, k: int, recall: float = TARGET_RECALL,
+            long_list: int = LONG_LIST) -> DataFrame:
     """The ``k`` rows with the largest inner product for every row where ``is_query`` holds.
 
     Takes ``table`` (vec_id, embedding), all vectors of one dimension; other columns are ignored.
@@ -233,6 +301,9 @@ def nearest(table: DataFrame, is_query: Column, k: int, recall: float = TARGET_R
     itself, and of equal scores the smaller vec_id comes first.  Rows without a vec_id, and vectors that
     are null, empty, zero or have null or non-finite components, take no part.  With fewer than ``k`` other
     rows all are returned.  Equal vectors are searched once, however many rows have them.
+
+    ``recall`` is the share of neighbours that the lists read are to hold; lists of more than ``long_list``
+    vectors are divided again, and the share then holds for each of the two levels.
     """
     rows = table.select("vec_id", F.col("embedding").alias("vector"), is_query.alias("is_query")).where(
         F.col("vec_id").isNotNull() & usable(F.col("embedding")))
@@ -261,14 +332,15 @@ def nearest(table: DataFrame, is_query: Column, k: int, recall: float = TARGET_R
         sizes[row["list"]] = row["count"]
     routed = stage_table(vectors.join(asked.select(F.col("query").alias("id")).distinct(), "id", "left_semi").mapInArrow(
         lambda b: _route(b, index, sizes, k + 1), f"{schema}, least double"), "routed-queries")
-    # Long lists and lists that many queries read are split, so no task holds more than a bounded part.
-    busiest = routed.groupBy("list").count().agg(F.max("count")).first()[0] or 0
-    parts, shares = int(sizes.max() // _GROUP_ROWS + 1), int(busiest // _GROUP_ROWS + 1)
+    members, routed = _divide_long_lists(members, routed, length, k + 1, recall, long_list)
+    # Lists that are still long or that many queries read are split, so no task holds more than a bounded part.
+    longest, busiest = (df.groupBy("list", "sub").count().agg(F.max("count")).first()[0] or 0 for df in (members, routed))
+    parts, shares = longest // _GROUP_ROWS + 1, busiest // _GROUP_ROWS + 1
     cut = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     members = members.withColumn("part", cut(parts)).withColumn("share", every(shares))
     routed = routed.withColumn("share", cut(shares)).withColumn("part", every(parts))
-    key = ["list", "part", "share"]
+    key = ["list", "sub", "part", "share"]
     found = routed.groupBy(*key).cogroup(members.groupBy(*key)).applyInPandas(
         lambda q, m: _best_of_list(q, m, k + 1), "query long, id long, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")

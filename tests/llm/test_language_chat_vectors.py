@@ -120,3 +120,34 @@ def test_nearest(spark):
     assert [i for i, _ in got[100]] == [7, *range(101, 110)]
     few = vector_search.nearest(table.where("vec_id < 4"), F.lit(True), 10)
     assert few.count() == 12 and vector_search.nearest(table.where("false"), F.lit(True), 5).count() == 0
+
+
+def test_long_lists_are_divided_again(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 40)
+    monkeypatch.setattr(vector_search, "MAX_LISTS", 6)
+    divided, seen = vector_search._divide_long_lists, []
+
+    def watch(*args):
+        seen.append(divided(*args))
+        return seen[-1]
+
+    monkeypatch.setattr(vector_search, "_divide_long_lists", watch)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(40, 12))[rng.integers(40, size=4000)] + 0.4 * rng.normal(size=(4000, 12))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.nearest(table, F.col("vec_id") % 20 == 0, 10, long_list=300).collect():
+        found.setdefault(r["query_id"], {})[r["vec_id"]] = r["score"]
+    hits = 0
+    for query in range(0, 4000, 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10].tolist()) & set(found[query]))
+        assert len(found[query]) == 10 and all(abs(scores[i] - s) < 1e-9 for i, s in found[query].items())
+    assert hits >= 0.9 * 10 * 200
+
+    members, _ = seen[0]
+    assert members.select("id").distinct().count() == 4000
+    lengths = [r["count"] for r in members.groupBy("list", "sub").count().collect()]
+    assert len(lengths) > 6 and max(lengths) < 600
+    assert members.select("list").distinct().count() <= 6
