@@ -36,7 +36,7 @@ LONG_MS = 600_000
 
 def _mode_fill(df: DataFrame, key: str, source: str, target: str) -> DataFrame:
     """``target`` = ``source``, or where null the mode of ``source`` among rows sharing a non-null ``key``."""
-    modes = group_mode(df, key, source, "_m")
+    modes = written(group_mode(df, key, source, "_m").where(F.col("_m").isNotNull()), "fill_modes")
     return df.join(modes, on=key, how="left") \
              .withColumn(target, F.coalesce(F.col(source), F.col("_m"))).drop("_m")
 
@@ -44,12 +44,12 @@ def _mode_fill(df: DataFrame, key: str, source: str, target: str) -> DataFrame:
 def fill_steps(df: DataFrame, base: str, keys: list[str], prefix: str) -> DataFrame:
     """Cascade of group-mode fills, keeping each step as ``<prefix>0`` .. ``<prefix>N``.
 
-    Step i fills from rows sharing ``keys[i]``, counting values filled before.  Each step reads
-    its input twice, so its result is written; otherwise the plan would double with every step.
+    Step i fills from rows sharing ``keys[i]``, counting values filled before.  Only the modes of each
+    step are written.  ``df`` is read once per step and once more, so it should be a stored table.
     """
     out = df.withColumn(f"{prefix}0", F.col(base))
     for i, key in enumerate(keys):
-        out = written(_mode_fill(out, key, f"{prefix}{i}", f"{prefix}{i + 1}"), "fill_steps")
+        out = _mode_fill(out, key, f"{prefix}{i}", f"{prefix}{i + 1}")
     return out
 
 
@@ -120,7 +120,7 @@ def song_fill_table(songs: DataFrame, extra: DataFrame) -> DataFrame:
         .withColumn("region", isrc_region("isrc")) \
         .withColumn("genre_id_1_raw", genre_token("genre_ids", 1)) \
         .withColumn("language_raw", null_sentinel("language", -1))
-    genres = fill_steps(base, "genre_id_1_raw", GENRE_KEYS, "g")
+    genres = fill_steps(written(base, "songs_with_extra"), "genre_id_1_raw", GENRE_KEYS, "g")
     return fill_steps(genres, "language_raw", LANGUAGE_KEYS, "l")
 
 
@@ -172,7 +172,8 @@ def language_fill(spark: SparkSession, root: str) -> DataFrame:
     extra = read_table(spark, root, "song_extra")
     base = songs.join(extra.select("song_id", "isrc"), on="song_id", how="left") \
         .withColumn("region", isrc_region("isrc")).withColumn("language_raw", null_sentinel("language", -1))
-    steps = fill_steps(base, "language_raw", LANGUAGE_KEYS, "l")
+    stored = written(base.select("song_id", "language_raw", *LANGUAGE_KEYS), "song_languages")
+    steps = fill_steps(stored, "language_raw", LANGUAGE_KEYS, "l")
     return steps.select("song_id", F.col("l2").cast("int").alias("language"),
                         filled_by("l", LANGUAGE_KEYS).alias("filled_by"))
 
