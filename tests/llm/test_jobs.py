@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -90,3 +92,30 @@ def test_nearest_vectors(spark, small_root):
         best = set(ids[np.argsort(-scores)[:jobs.NEIGHBOURS]].tolist())
         hits, wanted = hits + len(best & near), wanted + len(best)
     assert hits >= 0.9 * wanted
+
+
+def _buckets(text: str) -> tuple[int, Counter]:
+    words = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower())
+    runs = (b" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    return len(words), Counter(zlib.crc32(x) % 10000 for x in runs)
+
+
+def test_drawn_documents(spark, small_root, stored_docs):
+    counted = {doc: _buckets(text) for doc, text in stored_docs.items()}
+    source, target = Counter(), Counter()
+    for _, features in counted.values():
+        source.update(features)
+    for r in spark.read.parquet(f"{small_root}/benchmark.parquet").select("text").collect():
+        target.update(_buckets(r["text"] or "")[1])
+    n_source, n_target = source.total() + 10000, target.total() + 10000
+    gain = [math.floor(1000 * math.log((target[b] + 1) * n_source / ((source[b] + 1) * n_target))) for b in range(10000)]
+    scored = {}
+    for doc, (_, features) in counted.items():
+        weight = sum(gain[b] * n for b, n in features.items())
+        h = int(hashlib.sha256(f"42:{doc}".encode()).hexdigest()[:8], 16)
+        scored[doc] = (features.total(), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296))))
+    able = sorted((-scored[doc][2], doc) for doc, (n_words, _) in counted.items() if n_words >= 20)
+    ranks = {doc: i + 1 for i, (_, doc) in enumerate(able[:5 * len(able) // 100])}
+    rows = jobs.drawn_documents(spark, small_root).collect()
+    assert ranks and {r["doc_id"]: (r["n_features"], r["weight"], r["score"], r["rank"]) for r in rows} == {
+        doc: (*values, ranks.get(doc)) for doc, values in scored.items()}
