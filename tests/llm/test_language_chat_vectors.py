@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from encore.llm import chat_trees, jobs, language, vector_search
@@ -151,3 +152,13 @@ def test_long_lists_are_divided_again(spark, monkeypatch):
     lengths = [r["count"] for r in members.groupBy("list", "sub").count().collect()]
     assert len(lengths) > 6 and max(lengths) < 600
     assert members.select("list").distinct().count() <= 6
+
+
+def test_queries_are_handed_over_in_bounded_batches():
+    # Made-up vectors; a ratio this large sends each query to every list.
+    points = np.random.default_rng(1).normal(size=(2000, 4))
+    index = vector_search.fit_lists(points, 2000 * 20, float(np.sqrt((points ** 2).sum(axis=1)).max()), 5)
+    index.ratio = 1e9
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(points.tolist())], ["id", "vector"])
+    sizes = [b.num_rows for b in vector_search._route(iter([batch]), index, np.full(len(index.centroids), 250), 5)]
+    assert sum(sizes) == 2000 * len(index.centroids) and max(sizes) <= 10_000
