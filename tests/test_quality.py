@@ -30,3 +30,18 @@ def test_bad_genre_tokens_on_made_up_rows(spark):
     df = spark.createDataFrame(rows, "song_id string, genre_ids string")
     got = {r["song_id"]: (r["tokens"], r["bad_tokens"]) for r in quality.genre_token_check(df).collect()}
     assert got == {"b": (2, 1), "c": (2, 1), "d": (1, 1)}
+
+
+def test_orphans_are_sought_without_moving_plays(spark):
+    # Made-up ids: of three plays, one has an unknown user and one an unknown song.
+    plays = spark.createDataFrame([(1, "u1", "s1"), (2, "x", "s1"), (3, "u1", "y")], "row_id long, msno string, song_id string")
+    members, songs = (spark.createDataFrame([(f"{k}{i}",) for i in range(5000)], f"{c} string") for k, c in [("u", "msno"), ("s", "song_id")])
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20k")
+    try:
+        found = quality.find_orphans(plays, members, songs)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(map(tuple, found.collect())) == [(2, "x", "s1", True, False), (3, "u1", "y", False, True)]
+    finally:
+        spark.conf.set(setting, before)
