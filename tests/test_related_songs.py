@@ -56,3 +56,13 @@ def test_drift_of_equal_and_of_unrelated_months(spark):
     counts = spark.createDataFrame(rows, "column_name string, month string, value string, n long")
     assert {r["month"]: (r["plays"], r["unseen_share"], r["distance"]) for r in drift.drift(counts).collect()} == {
         "2026-05-01": (8, 0.0, 0.0), "2026-06-01": (5, 1.0, 1.0)}
+
+
+def test_pairs_of_songs_hold_numbers(spark, monkeypatch):
+    # Made-up plays: both songs share two listeners.
+    plays = spark.createDataFrame([(u, s) for u in ["u", "v"] for s in ["a", "b"]], "msno string, song_id string")
+    kinds, pairs = [], related_songs.common_listeners
+    monkeypatch.setattr(related_songs, "common_listeners", lambda df, n: kinds.append(dict(df.dtypes)) or pairs(df, n))
+    found = related_songs.songs_with_common_listeners(plays, 2).collect()
+    assert kinds == [{"msno": "int", "song_id": "int"}]
+    assert sorted(map(tuple, found)) == [("a", 1, "b", 2, 1.0), ("b", 1, "a", 2, 1.0)]
