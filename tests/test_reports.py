@@ -2,6 +2,7 @@
 
 import pytest
 
+from encore.operators.stats import value_profiles
 from encore.plans import reference_sql, reports
 from tests.conftest import assert_same
 
@@ -30,3 +31,10 @@ def test_conditional_shares_sum_to_one(spark, small_root):
     per_value = joined.groupBy("msno", "source_type").agg(F.first("p_source_type_msno").alias("p"))
     sums = per_value.groupBy("msno").agg(F.sum("p").alias("s")).collect()
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in sums)
+
+
+def test_profiles_keep_the_values_of_each_column_apart(spark):
+    rows = spark.createDataFrame([("u", 1, "x"), ("u", 1, None), ("u", None, "x"), ("v", 2, "y")], "user string, code int, word string")
+    profiles = {r["user"]: r for r in value_profiles(rows, "user", ["code", "word"]).collect()}
+    assert profiles["u"]["_profile"].asDict(True) == {"code": {"rows": {1: 2}, "nulls": 1}, "word": {"rows": {"x": 2}, "nulls": 1}}
+    assert profiles["u"]["_total"] == 3 and profiles["v"]["_profile"]["code"]["rows"] == {2: 1}
