@@ -15,17 +15,20 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import string
 import struct
 import sys
 import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from operator import is_
+from itertools import chain, compress, islice
+from operator import add
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -50,6 +53,8 @@ WORDS_AT_ONCE = 10_000
 # A space with a non-space on either side always starts a new word of a byte-level tokenizer.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SPACE = re.compile(r"\s")
+# An apostrophe can belong to the letters after it.
+_MARKS = string.punctuation.replace("'", "")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -155,98 +160,117 @@ class WordCachingTokenizer:
         # Ids of words by what stands before them: a space, or nothing (also after a line break).
         self.known: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
         self.older: dict[str, dict[str, bytes]] = {" ": {}, "": {}}
-        self.marks = {mark: self._whole([mark])[0] for mark in "\n.,;:!?"}
+        self.line_break = self._whole(["\n"])[0]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         """Ids the library gives for each text."""
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _ask(self, words: list[str], before: str) -> None:
-        """Have the library encode ``words``, which hold no white space.
+    def _ask(self, words: list[str], before: str) -> dict[str, bytes]:
+        """What the library gives for ``words``, which hold no white space.
 
         It takes far longer for many short texts than for a long one.  So the words go through it in
         one text: a line break between two of them is always a token of its own.
         """
+        found = {}
         for i in range(0, len(words), WORDS_AT_ONCE):
             some = words[i:i + WORDS_AT_ONCE]
             raw = self._whole(["\n".join(before + w for w in some)])[0]
-            cuts = np.flatnonzero(np.frombuffer(raw, np.uint32) == np.frombuffer(self.marks["\n"], np.uint32)[0]).tolist()
+            cuts = np.flatnonzero(np.frombuffer(raw, np.uint32) == np.frombuffer(self.line_break, np.uint32)[0]).tolist()
             ends = [*cuts, len(raw) // 4]
-            self.known[before].update(zip(some, (raw[4 * a:4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], ends))))
-
-    def _recall(self, words: set[str], before: str) -> set[str]:
-        """Take over what the older half knows of ``words``; the rest is new."""
-        known, older = self.known[before], self.older[before]
-        words = words.difference(known)
-        found = {word: older[word] for word in words if word in older}
-        known.update(found)
-        return words.difference(found)
-
-    def _learn(self, words: set[str], before: str) -> None:
-        """Remember the ids of ``words``, most of which are made of parts known already.
-
-        A line break between two words, and a mark that ends a word of letters, are tokens of their own.
+            found.update(zip(some, (raw[4 * a:4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], ends))))
+        return found
+
+    def _ids_of(self, words: list[str], before: str) -> list[bytes]:
+        """Ids of every one of ``words``."""
+        found = list(map(self.known[before].get, words))
+        if None in found:
+            new = self._learn({word for word, ids in zip(words, found) if ids is None}, before)
+            found = [new[word] if ids is None else ids for word, ids in zip(words, found)]
+        return found
+
+    def _learn(self, words: set[str], before: str) -> dict[str, bytes]:
+        """Ids of ``words``, most of which are made of parts known already.
+
+        A line break between two words, and the marks that end a word of letters, are tokens of their own.
+        Words joined by line breaks hardly ever come again, so only their parts are remembered.
         """
-        known, words = self.known[before], self._recall(words, before)
-        lines, spaced, marked, plain = {}, [], [], set()
-        for word in words:
-            if not word or _SPACE.search(word):
+        older = self.older[before]
+        kept = {word: older[word] for word in words if word in older}
+        lines, marked, spaced, plain = {}, {}, [], []
+        for word in words.difference(kept):
+            if word.isalpha():
+                plain.append(word)
+            elif not word or _SPACE.search(word):
                 parts = word.split("\n")
                 if all(parts) and not any(map(_SPACE.search, parts)):
                     lines[word] = parts
                 else:
                     spaced.append(word)
-            # Letters added to Unicode lately may be none to the library, so only old ones count.
-            elif word[-1] in self.marks and "A" <= word[-2:-1] <= "\u024f" and word[-2].isalpha():
-                marked.append(word)
             else:
-                plain.add(word)
+                stem = word.rstrip(_MARKS)
+                # Letters added to Unicode lately may be none to the library, so only old ones count.
+                if len(stem) < len(word) and "A" <= stem[-1:] <= "\u024f" and stem[-1].isalpha():
+                    marked[word] = stem
+                else:
+                    plain.append(word)
+        kept.update(self._ask(plain, before))
+        self.known[before].update(kept)
+        if marked:
+            marks = self._ids_of([word[len(stem):] for word, stem in marked.items()], "")
+            joined = dict(zip(marked, map(add, self._ids_of(list(marked.values()), before), marks)))
+            self.known[before].update(joined)
+            kept.update(joined)
         if lines:
-            self._learn({parts[0] for parts in lines.values()}, before)
-            starts = self.known[""]
-            self._learn({part for parts in lines.values() for part in parts[1:]}, "")
-            for word, parts in lines.items():
-                known[word] = self.marks["\n"].join([known[parts[0]], *(starts[part] for part in parts[1:])])
-        plain.update(word[:-1] for word in marked)
-        self._ask(list(self._recall(plain, before)), before)
-        for word in marked:
-            known[word] = known[word[:-1]] + self.marks[word[-1]]
+            starts = self._ids_of([parts[0] for parts in lines.values()], before)
+            rest = iter(self._ids_of([part for parts in lines.values() for part in parts[1:]], ""))
+            for (word, parts), start in zip(lines.items(), starts):
+                kept[word] = self.line_break.join([start, *islice(rest, len(parts) - 1)])
         if spaced:
-            known.update(zip(spaced, self._whole([before + word for word in spaced])))
-
-    def _look_up(self, split: dict[int, list[str]]) -> tuple[dict[int, list], list[tuple[int, int]]]:
-        """Known ids of the words of every text, and where some are missing, as (text, place)."""
-        known, starts, gaps = self.known[" "], self.known[""], []
-        ids = {i: [starts.get(words[0]), *map(known.get, words[1:])] for i, words in split.items()}
-        for i, parts in ids.items():
-            k = -1
-            for _ in range(parts.count(None)):
-                k = parts.index(None, k + 1)
-                gaps.append((i, k))
-        return ids, gaps
+            kept.update(zip(spaced, self._whole([before + word for word in spaced])))
+        return kept
+
+    def _encode_words(self, words: pa.Array, counts: np.ndarray) -> list[np.ndarray]:
+        """Ids of texts given as the words between their spaces: the first ``counts[0]`` words are the first text's."""
+        ends = np.cumsum(counts)
+        later = np.ones(len(words), bool)
+        later[ends - counts] = False  # every word but a text's first has a space before it
+        spaced = words.filter(pa.array(later)).dictionary_encode()
+        parts = self._ids_of(spaced.dictionary.to_pylist(), " ")
+        of_word = np.empty(len(words), np.int64)
+        of_word[later] = spaced.indices.to_numpy()
+        of_word[~later] = len(parts) + np.arange(len(counts))
+        parts += self._ids_of(words.filter(pa.array(~later)).to_pylist(), "")
+
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        starts, n = (np.cumsum(sizes) - sizes)[of_word], sizes[of_word]
+        filled = np.cumsum(n)
+        ids = np.frombuffer(b"".join(parts), np.uint32)[np.repeat(starts - filled + n, n) + np.arange(n.sum())]
+        return np.split(ids, filled[ends - 1][:-1])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, the same as the library gives for it."""
         whole = [i for i, t in enumerate(texts) if not self.by_word or any(token in t for token in self.added)]
-        found = dict(zip(whole, self._whole([texts[i] for i in whole]))) if whole else {}
+        found = {i: np.frombuffer(ids, np.uint32) for i, ids in zip(whole, self._whole([texts[i] for i in whole]))} if whole else {}
         if sum(map(len, self.known.values())) > REMEMBERED_WORDS // 2:
             self.older, self.known = self.known, {" ": {}, "": {}}
-        # Every word but a text's first has a space before it; the space is left out of the keys.
-        split = {i: t.split(" ") for i, t in enumerate(texts) if i not in found}
-        ids, gaps = self._look_up(split)
-        edges = ["", *{split[i][k] for i, k in gaps}, *(words[0] for words in split.values())]
-        if edges.count("") > 1 or not all(map(is_, edges, map(str.strip, edges))):  # strip() gives a word back if it fits
-            # Somewhere a space stands beside other white space, where it need not start a word.
-            split = {i: _BETWEEN_WORDS.split(texts[i]) for i in split}
-            ids, gaps = self._look_up(split)
-        known, starts = self.known[" "], self.known[""]
-        self._learn({split[i][k] for i, k in gaps if k}, " ")
-        self._learn({split[i][0] for i, k in gaps if not k}, "")
-        for i, k in gaps:
-            ids[i][k] = (known if k else starts)[split[i][k]]
-        found.update((i, b"".join(parts)) for i, parts in ids.items())
-        return [np.frombuffer(found[i], np.uint32) for i in range(len(texts))]
+        rest = [i for i in range(len(texts)) if i not in found]
+        if not rest:
+            return [found[i] for i in range(len(texts))]
+        split = pc.split_pattern(pa.array([texts[i] for i in rest], pa.large_string()), " ")
+        words, counts = split.flatten(), pc.list_value_length(split).to_numpy()
+        # Where a space stands beside other white space, it need not start a word.
+        sizes = pc.binary_length(pc.utf8_trim_whitespace(words)).to_numpy()
+        beside = np.logical_or.reduceat((sizes == 0) | (sizes < pc.binary_length(words).to_numpy()), np.cumsum(counts) - counts)
+        if not beside.all():
+            found.update(zip(compress(rest, ~beside), self._encode_words(
+                words.filter(pa.array(np.repeat(~beside, counts))) if beside.any() else words, counts[~beside])))
+        if beside.any():
+            odd = list(compress(rest, beside))
+            own = [_BETWEEN_WORDS.split(texts[i]) for i in odd]
+            found.update(zip(odd, self._encode_words(pa.array(list(chain(*own)), pa.large_string()), np.array(list(map(len, own))))))
+        return [found[i] for i in range(len(texts))]
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], definition: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:

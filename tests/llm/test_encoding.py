@@ -14,6 +14,7 @@ from encore.llm import piece_codec, token_files
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PIECES, BYTES = os.path.join(FOLDER, "piece_bpe_32k.model"), os.path.join(FOLDER, "byte_bpe_50k.json")
+WHOLE = token_files.WordCachingTokenizer._whole
 ODD = st.text(st.sampled_from(" \n\t ▁ab'stheing019.,é漢🙂\x00"), max_size=40)
 
 
@@ -67,6 +68,17 @@ def test_added_tokens_and_line_starts_equal_library(tokenizer):
     assert [x.tolist() for x in tokenizer.encode(texts)] == [x.ids for x in whole]
 
 
+def test_known_words_are_not_encoded_again(monkeypatch):
+    tokenizer = token_files.WordCachingTokenizer(open(BYTES).read())
+    tokenizer.encode(["the some known words", "words %%% !!"])
+    asked = []
+    monkeypatch.setattr(tokenizer, "_whole", lambda texts: asked.extend(texts) or WHOLE(tokenizer, texts))
+    # Made-up noise behind words, and a line break between two.
+    text = "words known%%% words!! some\nwords some, known"
+    assert tokenizer.encode([text])[0].tolist() == tokenizer.library.encode(text, add_special_tokens=False).ids
+    assert not any(word in x for x in asked for word in ["some", "known", "words"])
+
+
 @pytest.mark.parametrize("bits", [1, 5, 8, 15, 16, 17, 24, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 2 ** bits, 999).astype(np.uint32)
