@@ -56,11 +56,12 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, codes: dict[str, str]
 
     ``dictionary`` should be written or checkpointed, as it is read once per column.  Its size is
     measured first: columns with little text are broadcast, so the rows stay where they are; the
-    others join by shuffle.
+    others join by shuffle.  Those come last, when the rows hold short codes in place of the other texts.
     """
+    columns = list(dict.fromkeys([*df.columns, *codes.values()]))
     size = dictionary.groupBy("column_name").agg(F.sum(F.octet_length("value") + 48).alias("bytes"))
     sizes = {r["column_name"]: r["bytes"] for r in size.where(F.col("column_name").isin(list(codes))).collect()}
-    for col, out in codes.items():
+    for col, out in sorted(codes.items(), key=lambda item: sizes.get(item[0], 0) > BROADCAST_BYTES):
         d = dictionary.where(F.col("column_name") == col).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
         if sizes.get(col, 0) <= BROADCAST_BYTES:
             d = F.broadcast(d)
@@ -69,7 +70,7 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, codes: dict[str, str]
             code = F.when(F.col(col).isNull(), F.lit(null_code)).otherwise(code)
         df = df.join(d, on=F.col(col).cast("string") == F.col("_value"), how="left") \
                .withColumn(out, code.cast("int")).drop("_value", "_code")
-    return df
+    return df.select(*columns)
 
 
 def decode(df: DataFrame, dictionary: DataFrame, code_col: str, column_name: str, out: str) -> DataFrame:

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators.encoding import decode, first_seen_dictionary
+from encore.operators import encoding
+from encore.operators.encoding import apply_dictionary, decode, first_seen_dictionary
 from encore.plans import codes, reference_sql
 from tests.conftest import assert_same
 
@@ -26,6 +27,18 @@ def test_decode_reverses_encode(spark, small_root):
     assert mism == 0
 
 
+def test_short_columns_are_coded_before_rows_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", 100)
+    rows = spark.createDataFrame([(f"user {i}", "radio") for i in range(9)], "user string, kind string")
+    dictionary = spark.createDataFrame([("user", i + 1, f"user {i}") for i in range(9)] + [("kind", 1, "radio")],
+                                       "column_name string, code int, value string")
+    coded = apply_dictionary(rows, dictionary, {"user": "user_code", "kind": "kind_code"})
+    joins = [x for x in coded._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in x]  # the last one first
+    assert ["broadcast" in x for x in joins] == [False, True]
+    assert coded.columns == ["user", "kind", "user_code", "kind_code"]
+    assert sorted(coded.select("user_code", "kind_code").collect()) == [(i + 1, 1) for i in range(9)]
+
+
 def test_positions_over_many_sorted_ranges(spark, small_root):
     # Ranges of a few rows each; positions must still run from 0 without gaps.
     from encore.operators.ranking import add_exact_position
