@@ -237,17 +237,18 @@ class WordCachingTokenizer:
         later = np.ones(len(words), bool)
         later[ends - counts] = False  # every word but a text's first has a space before it
         spaced = words.filter(pa.array(later)).dictionary_encode()
-        parts = self._ids_of(spaced.dictionary.to_pylist(), " ")
+        # Through NumPy, as to_pylist makes an Arrow object of every word first.
+        parts = self._ids_of(spaced.dictionary.to_numpy(zero_copy_only=False).tolist(), " ")
         of_word = np.empty(len(words), np.int64)
         of_word[later] = spaced.indices.to_numpy()
         of_word[~later] = len(parts) + np.arange(len(counts))
-        parts += self._ids_of(words.filter(pa.array(~later)).to_pylist(), "")
+        parts += self._ids_of(words.filter(pa.array(~later)).to_numpy(zero_copy_only=False).tolist(), "")
 
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        starts, n = (np.cumsum(sizes) - sizes)[of_word], sizes[of_word]
-        filled = np.cumsum(n)
-        ids = np.frombuffer(b"".join(parts), np.uint32)[np.repeat(starts - filled + n, n) + np.arange(n.sum())]
-        return np.split(ids, filled[ends - 1][:-1])
+        # Arrow lays the ids of the words taken end to end.
+        taken = pa.array(parts, pa.large_binary()).take(pa.array(of_word))
+        _, offsets, data = taken.buffers()
+        filled = np.frombuffer(offsets, np.int64)[ends] // 4
+        return np.split(np.frombuffer(data, np.uint32, filled[-1]), filled[:-1])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, the same as the library gives for it."""
